@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.currents import to_readings
@@ -19,8 +19,12 @@ from tidemark.operators.nearest import FULL_SNAPSHOT_ROWS, prepare
 from tidemark.operators.requests import with_area_check
 from tidemark.schema import MAX_AREA_READINGS
 
-_HALF_HOUR = F.expr("INTERVAL 30 MINUTES")
-_HOUR = F.expr("INTERVAL 1 HOUR")
+def _HALF_HOUR() -> Column:
+    return F.expr("INTERVAL 30 MINUTES")
+
+def _HOUR() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
+
 
 # Side, in degrees, of the tiles that boxes and observations meet on when
 # snapshots are too large to scan whole for every box.
@@ -50,9 +54,9 @@ def box_matches(boxes: DataFrame, obs: DataFrame, keys: Sequence[str]) -> DataFr
     """
     keys = list(keys)
     b = (boxes.where((F.col("south") <= F.col("north")) & (F.col("west") <= F.col("east")))
-         .withColumn("lo", F.col("t") - _HALF_HOUR).withColumn("hi", F.col("t") + _HALF_HOUR)
+         .withColumn("lo", F.col("t") - _HALF_HOUR()).withColumn("hi", F.col("t") + _HALF_HOUR())
          .withColumn("_hour", F.explode(F.sequence(F.date_trunc("hour", "lo"),
-                                                   F.date_trunc("hour", "hi"), _HOUR))))
+                                                   F.date_trunc("hour", "hi"), _HOUR()))))
     o = prepare(obs).join(b.select("resolution", "_hour").distinct(), ["resolution", "_hour"],
                           "left_semi")
     on = ["resolution", "_hour"]
@@ -116,7 +120,7 @@ def recent_map_frames(requests: DataFrame, obs: DataFrame, frames: int = 24,
         return to_readings(box_matches(area_boxes(requests, pad_deg), obs, ["request_id"])
                            .where(F.lit(False)).withColumn("frame_hour", F.col("time")),
                            "request_id", "frame_hour")
-    hours = F.sequence(F.lit(latest) - F.expr(f"INTERVAL {frames - 1} HOURS"), F.lit(latest), _HOUR)
+    hours = F.sequence(F.lit(latest) - F.expr(f"INTERVAL {frames - 1} HOURS"), F.lit(latest), _HOUR())
     boxes = (area_boxes(requests, pad_deg).withColumn("frame_hour", F.explode(hours))
              .withColumn("t", F.col("frame_hour")))
     m = box_matches(boxes, obs, ["request_id", "frame_hour"])

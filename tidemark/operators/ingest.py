@@ -22,7 +22,9 @@ GRID_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 # A number field read whole: decimal or exponent form, or NaN / inf / -inf.
 NUMBER_PATTERN = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|[Ii]nf(inity)?|[Nn]a[Nn])$"
 
-_HOUR = F.expr("INTERVAL 1 HOUR")
+def _HOUR() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
+
 
 
 def _fields(lines: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def pending_windows(log: DataFrame, catalog: DataFrame, as_of: datetime, backfil
     where now is ``as_of`` floored to the hour; both ends inclusive."""
     now = F.date_trunc("hour", F.lit(as_of).cast("timestamp"))
     marks = high_water_marks(log, catalog).join(F.broadcast(catalog.select("dataset", "chunk_hours")), "dataset")
-    start = F.coalesce(F.col("last_time") + _HOUR, now - F.expr(f"INTERVAL {int(backfill_days)} DAYS"))
+    start = F.coalesce(F.col("last_time") + _HOUR(), now - F.expr(f"INTERVAL {int(backfill_days)} DAYS"))
     step = F.make_dt_interval(F.lit(0), F.col("chunk_hours"))
     m = marks.withColumn("_start", start).where(F.col("_start") < now)
     w = m.select("dataset", "chunk_hours", F.explode(

@@ -44,7 +44,9 @@ FULL_SNAPSHOT_ROWS = 20_000
 # Safety factor against rounding in the cell arithmetic.
 _EPS = 1e-6
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+def HOUR() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
+
 
 
 def tier_rank(resolution: Column | str) -> Column:
@@ -141,7 +143,7 @@ def _largest_snapshot(o: DataFrame, base_on: list[str]) -> int:
 
 
 def _hours(lo: str, hi: str) -> Column:
-    return F.sequence(F.date_trunc("hour", lo), F.date_trunc("hour", hi), HOUR)
+    return F.sequence(F.date_trunc("hour", lo), F.date_trunc("hour", hi), HOUR())
 
 
 def _pass(pending: DataFrame, o: DataFrame, on: list[str], query_cols: list[str], keys: list[str],

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.currents import speed
 from tidemark.functions.rounding import with_rounded
 from tidemark.operators.nearest import tier_name, tier_rank
 
-_HOUR = F.expr("INTERVAL 1 HOUR")
+def _HOUR() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
+
 _US_PER_HOUR = 3_600_000_000
 
 
@@ -71,7 +73,7 @@ def recent_hours(obs: DataFrame, n: int = 24) -> DataFrame:
     latest = obs.agg(F.max(F.date_trunc("hour", "time")).alias("_l"))
     start = F.col("_l") - F.expr(f"INTERVAL {n - 1} HOURS")
     return (latest.where(F.col("_l").isNotNull())
-            .select(F.explode(F.sequence(start, F.col("_l"), _HOUR)).alias("hour")))
+            .select(F.explode(F.sequence(start, F.col("_l"), _HOUR())).alias("hour")))
 
 
 def tier_availability(obs: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def tier_availability(obs: DataFrame) -> DataFrame:
     span = obs.agg(F.min(F.date_trunc("hour", "time")).alias("_a"),
                    F.max(F.date_trunc("hour", "time")).alias("_b"))
     hours = span.where(F.col("_a").isNotNull()).select(
-        F.explode(F.sequence("_a", "_b", _HOUR)).alias("hour"))
+        F.explode(F.sequence("_a", "_b", _HOUR())).alias("hour"))
     return hours.join(present, "hour", "left").select(
         "hour", tier_name("_rank").alias("finest"),
         F.coalesce(F.col("tiers_present"), F.lit(0)).cast("int").alias("tiers_present"))
@@ -113,9 +115,9 @@ def archive_gaps(obs: DataFrame) -> DataFrame:
     hours = obs.select("resolution", F.date_trunc("hour", "time").alias("hour")).distinct()
     w = Window.partitionBy("resolution").orderBy("hour")
     nxt = hours.withColumn("_next", F.lead("hour").over(w))
-    gaps = nxt.where(F.col("_next") > F.col("hour") + _HOUR)
-    return gaps.select("resolution", (F.col("hour") + _HOUR).alias("gap_start"),
-                       (F.col("_next") - _HOUR).alias("gap_end"),
+    gaps = nxt.where(F.col("_next") > F.col("hour") + _HOUR())
+    return gaps.select("resolution", (F.col("hour") + _HOUR()).alias("gap_start"),
+                       (F.col("_next") - _HOUR()).alias("gap_end"),
                        (_hours_between(F.col("_next"), F.col("hour")) - 1).cast("long").alias("hours"))
 
 
