@@ -103,7 +103,8 @@ def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     new_log_path = log_path
     if not dry_run:
         staged = fresh_dir(spark, "ingest-log")
-        ingest.upsert_ingest_log(log, stats, lines, as_of).write.parquet(staged)
+        (ingest.upsert_ingest_log(log, stats, lines, as_of)
+         .withColumn("rows_added", F.col("rows_added").cast("int")).write.parquet(staged))
         archive.swap_in(spark, staged, log_path, f"{staged}.replaced")
     new_log = read_log(spark, new_log_path)
     marks_after = status.high_water_marks(new_log if not dry_run else log.unionByName(
