@@ -48,3 +48,15 @@ def test_invalid_horizons_take_no_part(spark):
     for r in drift.drift_forecast(req, obs).collect():
         hours[r["request_id"]] = max(hours.get(r["request_id"], 0), r["hour"])
     assert hours == {2: 24}
+
+
+def test_joined_steps_equal_grouped_kernel(spark, data_dir):
+    from tidemark.sources.tables import read_table
+    folder = f"{data_dir}/sf0.001"
+    req = read_table(spark, folder, "drift_requests").where("hours is null or hours <= 6")
+    obs = read_table(spark, folder, "current_obs")
+    seeds = drift.with_drift_check(req).where("error is null")
+    cols = ["request_id", "hour", "time", "lat", "lon", "u", "v", "resolution", "no_data"]
+    grouped = sorted(tuple(r) for r in drift.drift_steps(seeds, obs).select(*cols).collect())
+    joined = sorted(tuple(r) for r in drift.drift_steps_joined(seeds, obs).select(*cols).collect())
+    assert grouped == joined

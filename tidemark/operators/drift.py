@@ -11,7 +11,9 @@ Forecasts are grouped by start day (split further by a hash of the request
 when one day holds many), and each group is co-grouped with only the
 observations its steps can reach: from 35 minutes before its first start
 to 35 minutes after its last step.  A group's forecasts then advance
-together in NumPy.
+together in NumPy.  The largest group's span is measured first; when it
+exceeds ``MAX_GROUP_FIELD_ROWS`` (dense grids), all forecasts instead
+advance together one hour per distributed pass (:func:`drift_steps_joined`).
 """
 
 from __future__ import annotations
@@ -23,11 +25,13 @@ from pyspark.sql import types as T
 
 from tidemark.functions.currents import direction, haversine_nm, speed
 from tidemark.functions.rounding import shortest_decimal, with_rounded
-from tidemark.operators.nearest import tier_rank
-from tidemark.operators.requests import with_drift_check
 from tidemark.operators import drift_kernel
-from tidemark.operators.drift_kernel import _HOUR_US, _WINDOW_US, step_group
+from tidemark.operators.drift_kernel import (_HOUR_US, _WINDOW_US, METRES_PER_DEGREE, SAMPLE_MINUTES,
+                                             step_group)
+from tidemark.operators.nearest import explode_hours, finest_tier, nearest, tier_rank, tier_times
+from tidemark.operators.requests import with_drift_check
 from tidemark.schema import MAX_DRIFT_HOURS, TIERS
+from tidemark.session import cut_lineage
 
 # Executors get the kernel by value, so they need not have this package.
 cloudpickle.register_pickle_by_value(drift_kernel)
@@ -47,6 +51,10 @@ STEP_SCHEMA = T.StructType([
 # Forecasts per group before a start day is split into several groups.
 SEEDS_PER_GROUP = 64
 
+# Largest observation span (rows) one group may step through in memory.
+# Beyond it, all forecasts advance together as one distributed join per hour.
+MAX_GROUP_FIELD_ROWS = 4_000_000
+
 def drift_steps(seeds: DataFrame, obs: DataFrame) -> DataFrame:
     """Unrounded trajectory rows for ``seeds`` (``request_id, lat, lon,
     time_utc, hours``): ``request_id, hour, time, lat, lon, u, v,
@@ -74,6 +82,9 @@ def drift_steps(seeds: DataFrame, obs: DataFrame) -> DataFrame:
     field = (o.join(spans, o["_day"] == spans["_gday"])
              .where(F.col("time_us").between(F.col("_from"), F.col("_to")))
              .drop("_oday", "_from", "_to", "_day"))
+    largest = field.groupBy("_gday", "_gsalt").count().agg(F.max("count")).first()[0] or 0
+    if largest > MAX_GROUP_FIELD_ROWS:
+        return drift_steps_joined(seeds, obs)
     steps = (s.groupBy("_day", "_salt").cogroup(field.groupBy("_gday", "_gsalt"))
              .applyInPandas(step_group, STEP_SCHEMA))
     return steps.select("request_id", "hour", F.timestamp_micros("time_us").alias("time"), "lat", "lon",
@@ -81,6 +92,53 @@ def drift_steps(seeds: DataFrame, obs: DataFrame) -> DataFrame:
                         .alias("resolution"), "no_data")
 
 
+def drift_steps_joined(seeds: DataFrame, obs: DataFrame) -> DataFrame:
+    """Unrounded trajectory rows, advancing every forecast one hour per pass.
+
+    Each pass samples all still-running forecasts at once (finest tier with
+    data in the window, then the nearest reading of that tier) with the same
+    distributed search as the point lookups, moves them, and writes the new
+    state before the next pass, so no group ever holds more than one hour of
+    one forecast.  Same rows as the grouped kernel.
+    """
+    state = seeds.select("request_id", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
+                         F.col("time_utc").alias("_t0"), "hours")
+    rows = [state.select("request_id", F.lit(0).alias("hour"), F.col("_t0").alias("time"),
+                         F.col("_lat").alias("lat"), F.col("_lon").alias("lon"),
+                         F.lit(None).cast("double").alias("u"), F.lit(None).cast("double").alias("v"),
+                         F.lit(None).cast("string").alias("resolution"), F.lit(False).alias("no_data"))]
+    state = cut_lineage(state, "drift-state")
+    horizon = state.agg(F.max("hours")).first()[0] or 0
+    half = F.expr(f"INTERVAL {SAMPLE_MINUTES} MINUTES")
+    for h in range(horizon):
+        live = state.where(F.col("hours") > h).withColumn(
+            "t", F.col("_t0") + F.make_dt_interval(F.lit(0), F.lit(h)))
+        q = live.select("request_id", F.col("_lat").alias("_qlat"), F.col("_lon").alias("_qlon"), "t",
+                        (F.col("t") - half).alias("lo"), (F.col("t") + half).alias("hi"))
+        chosen = finest_tier(explode_hours(q), tier_times(obs), ["request_id"]).select("request_id", "resolution")
+        best = nearest(q.join(chosen, "request_id"), obs, ["request_id"], target="t").select(
+            "request_id", F.col("resolution").alias("_res"), shortest_decimal("u").alias("_u"),
+            shortest_decimal("v").alias("_v"))
+        moved = live.join(best, "request_id", "left").withColumns({
+            "_su": F.coalesce(F.col("_u"), F.lit(0.0)), "_sv": F.coalesce(F.col("_v"), F.lit(0.0))})
+        moved = moved.withColumns({
+            "_nlat": F.col("_lat") + F.col("_sv") * 3600 / F.lit(METRES_PER_DEGREE),
+            "_nlon": F.col("_lon") + F.col("_su") * 3600
+            / (F.lit(METRES_PER_DEGREE) * F.cos(F.radians(F.col("_lat"))))})
+        moved = cut_lineage(moved, "drift-step")
+        rows.append(moved.select("request_id", F.lit(h + 1).alias("hour"),
+                                 (F.col("t") + F.expr("INTERVAL 1 HOUR")).alias("time"),
+                                 F.col("_nlat").alias("lat"), F.col("_nlon").alias("lon"),
+                                 F.col("_su").alias("u"), F.col("_sv").alias("v"),
+                                 F.col("_res").alias("resolution"), F.col("_res").isNull().alias("no_data")))
+        state = moved.select("request_id", F.col("_nlat").alias("_lat"), F.col("_nlon").alias("_lon"),
+                             "_t0", "hours")
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def drift_forecast(requests: DataFrame, obs: DataFrame) -> DataFrame:
     """Trajectories for every valid drift request: ``hours + 1`` rows each,
     positions rounded to 5 decimals and the sampled current as a reading
