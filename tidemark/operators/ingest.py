@@ -104,7 +104,11 @@ KEY = ["resolution", "time", "lat", "lon"]
 def merge_candidates(valid: DataFrame, archive: DataFrame) -> DataFrame:
     """Rows to add to the archive: one per (tier, time, cell) as stored
     4-byte floats, the least u then least v winning within the batch, and
-    none whose key is already stored (the stored row wins)."""
+    none whose key is already stored (the stored row wins).  Only the part
+    of the archive inside the batch's time span is read."""
+    from tidemark.operators.nearest import within_span
+
+    archive = within_span(archive, valid, "time", "time")
     rows = _as_stored(valid).select(*KEY, "u", "v")
     w = Window.partitionBy(*KEY).orderBy("u", "v")
     one = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
@@ -131,6 +135,9 @@ def revised_observations(valid: DataFrame, archive: DataFrame) -> DataFrame:
     """Landed readings whose stored counterpart (same tier, time and cell)
     holds a different (u, v): one row per landed line and distinct stored
     pair that differs."""
+    from tidemark.operators.nearest import within_span
+
+    archive = within_span(archive, valid, "time", "time")
     landed = _as_stored(valid).select("file_name", "line_no", *KEY, F.col("u").alias("landed_u"),
                                       F.col("v").alias("landed_v"))
     stored = archive.select(*KEY, F.col("u").alias("stored_u"), F.col("v").alias("stored_v")).distinct()

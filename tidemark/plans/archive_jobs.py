@@ -48,7 +48,7 @@ def append_archive(spark: SparkSession, folder: str, dry_run: bool = False) -> D
     path = import_archive(spark, folder)
     lines, cat, log = _tables(spark, folder, "grid_lines", "grid_catalog", "ingest_log")
     valid = ingest.valid_observations(ingest.parse_grid_lines(lines, cat))
-    batch = ingest.new_observations(valid, archive.scan_archive(spark, path), log, cat)
+    batch = ingest.new_observations(valid, archive.scan_archive_covering(spark, path, valid), log, cat)
     return archive.append_batch(batch, path, dry_run=dry_run)
 
 
@@ -97,7 +97,7 @@ def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
              .where(F.when(F.col("_mark").isNull(), F.col("time") >= start)
                     .otherwise(F.col("time") > F.col("_mark"))).drop("_mark"))
     fresh = cut_lineage(fresh, "ingest-fresh")
-    batch = ingest.merge_candidates(fresh, archive.scan_archive(spark, archive_path))
+    batch = ingest.merge_candidates(fresh, archive.scan_archive_covering(spark, archive_path, fresh))
     appended = archive.append_batch(batch, archive_path, dry_run=dry_run)
     stats = ingest.ingest_batch_stats(fresh, lines)
     new_log_path = log_path
