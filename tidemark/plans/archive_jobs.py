@@ -100,6 +100,9 @@ def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     batch = ingest.merge_candidates(fresh, archive.scan_archive_covering(spark, archive_path, fresh))
     appended = archive.append_batch(batch, archive_path, dry_run=dry_run)
     stats = ingest.ingest_batch_stats(fresh, lines)
+    if not dry_run:
+        # Skipped lines are kept beside the load for inspection.
+        ingest.malformed_lines(lines).write.mode("append").parquet(f"{log_path.rstrip('/')}.quarantine")
     new_log_path = log_path
     if not dry_run:
         staged = fresh_dir(spark, "ingest-log")

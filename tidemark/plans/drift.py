@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import drift
 from tidemark.plans.lookups import _tables
+from tidemark.session import cut_lineage, fresh_dir
 
 
 def drift_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,9 +16,12 @@ def drift_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One summary row per drift forecast."""
+    """One summary row per drift forecast; each forecast is also written as
+    one nested JSON record (incident, hours, trajectory, warnings)."""
     req, obs = _tables(spark, folder, "drift_requests", "current_obs")
-    return drift.drift_report(req, drift.drift_forecast(req, obs))
+    trajectory = cut_lineage(drift.drift_forecast(req, obs), "drift-trajectory")
+    drift.drift_records(req, trajectory).write.json(fresh_dir(spark, "drift-records"))
+    return drift.drift_report(req, trajectory)
 
 
 def drift_records(spark: SparkSession, folder: str) -> DataFrame:

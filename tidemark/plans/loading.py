@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import ingest
 from tidemark.plans.lookups import _tables
+from tidemark.session import cut_lineage
 
 # "Now" for the loader reports when run on a table folder: the end of the
 # archive's span.
@@ -35,9 +36,10 @@ def valid_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed data lines the loader skips, with the first reason."""
+    """Landed data lines the loader skips, with the first reason, written to
+    a fresh quarantine table."""
     (lines,) = _tables(spark, folder, "grid_lines")
-    return ingest.malformed_lines(lines)
+    return cut_lineage(ingest.malformed_lines(lines), "quarantine")
 
 
 def clip_to_coverage(spark: SparkSession, folder: str) -> DataFrame:
