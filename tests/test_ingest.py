@@ -3,7 +3,6 @@
 import random
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, status
 from tidemark.schema import CATALOG, GRID_LINES, INGEST_LOG, OBS

@@ -4,7 +4,6 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 import pytest
 
 from tidemark.operators import lookup

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import status
 from tidemark.plans.lookups import _tables
 
-# The reference instant used by the freshness reports when run on a table
+# The instant used as "now" by the freshness reports when run on a table
 # folder: the end of the archive's span.
 REPORT_AS_OF = datetime(2025, 12, 28, 0, 0, tzinfo=timezone.utc)
 
