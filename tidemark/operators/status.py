@@ -190,3 +190,17 @@ def log_archive_reconcile(log: DataFrame, catalog: DataFrame, obs: DataFrame) ->
     return (both.select("dataset", "day", lr.alias("logged_rows"), ar.alias("archived_rows"),
                         (ar - lr).alias("difference"))
             .where((F.col("logged_rows") != 0) | (F.col("archived_rows") != 0)))
+
+
+def ingest_lag(log: DataFrame) -> DataFrame:
+    """Per dataset and UTC day of the data: how many chunks were logged and
+    how long after their latest data time they were loaded (hours: least,
+    mean, greatest).  Long lags expose backfills and slow collection."""
+    lag_us = F.unix_micros("ingested_at") - F.unix_micros("last_time")
+    agg = log.groupBy("dataset", F.to_date("last_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("chunks"), F.min(lag_us).alias("_min"), F.sum(lag_us).alias("_sum"),
+        F.max(lag_us).alias("_max"))
+    hour = F.lit(float(_US_PER_HOUR))
+    return agg.select("dataset", "day", "chunks", (F.col("_min") / hour).alias("min_lag_hours"),
+                      (F.col("_sum") / F.col("chunks") / hour).alias("mean_lag_hours"),
+                      (F.col("_max") / hour).alias("max_lag_hours"))

@@ -92,3 +92,9 @@ def log_holes(spark: SparkSession, folder: str) -> DataFrame:
 def log_archive_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     log, cat, obs = _tables(spark, folder, "ingest_log", "grid_catalog", "current_obs")
     return status.log_archive_reconcile(log, cat, obs)
+
+
+def ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Load delay per dataset and day of data."""
+    (log,) = _tables(spark, folder, "ingest_log")
+    return status.ingest_lag(log)
