@@ -82,7 +82,14 @@ def drift_steps(seeds: DataFrame, obs: DataFrame) -> DataFrame:
     field = (o.join(spans, o["_day"] == spans["_gday"])
              .where(F.col("time_us").between(F.col("_from"), F.col("_to")))
              .drop("_oday", "_from", "_to", "_day"))
-    largest = field.groupBy("_gday", "_gsalt").count().agg(F.max("count")).first()[0] or 0
+    # Upper bound of each group's field from whole-day row counts: one small
+    # aggregation instead of building the replicated field twice.
+    per_day = obs.groupBy(F.date_trunc("day", "time").alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
+    bounds = spans.select("_gday", "_gsalt", F.explode(F.sequence(
+        F.date_trunc("day", F.timestamp_micros("_from")), F.date_trunc("day", F.timestamp_micros("_to")),
+        F.expr("INTERVAL 1 DAYS"))).alias("_d"))
+    largest = (bounds.join(per_day, "_d").groupBy("_gday", "_gsalt").agg(F.sum("_n").alias("_rows"))
+               .agg(F.max("_rows")).first()[0] or 0)
     if largest > MAX_GROUP_FIELD_ROWS:
         return drift_steps_joined(seeds, obs)
     steps = (s.groupBy("_day", "_salt").cogroup(field.groupBy("_gday", "_gsalt"))
