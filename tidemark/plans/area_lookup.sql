@@ -1,6 +1,6 @@
 -- Readings of each valid box's tier inside the box within half an hour, capped at 10,000, by brute force.
 WITH q AS (
-  SELECT request_id, south, north, west, east, coalesce(resolution, '2km') AS tier, CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(time AS TIMESTAMPTZ) END AS t
+  SELECT request_id, south, north, west, east, coalesce(resolution, '2km') AS tier, CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(CASE WHEN length(time) = 10 THEN time || ' 00:00:00+00:00' WHEN regexp_matches(time, '(Z|[+-]\d{2}:\d{2})$') THEN time ELSE time || '+00:00' END AS TIMESTAMPTZ) END AS t
   FROM area_requests
 ), hits AS (
   SELECT q.request_id, o.time, o.lat, o.lon, o.u, o.v, o.resolution

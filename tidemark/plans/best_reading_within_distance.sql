@@ -1,6 +1,6 @@
 -- Point lookup where only readings within 0.1 degrees count, by brute force.
 WITH q AS (
-  SELECT request_id, lat, lon, resolution AS forced, CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(time AS TIMESTAMPTZ) END AS t FROM point_requests
+  SELECT request_id, lat, lon, resolution AS forced, CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(CASE WHEN length(time) = 10 THEN time || ' 00:00:00+00:00' WHEN regexp_matches(time, '(Z|[+-]\d{2}:\d{2})$') THEN time ELSE time || '+00:00' END AS TIMESTAMPTZ) END AS t FROM point_requests
 ), ok AS (
   SELECT * FROM q WHERE t IS NOT NULL AND (forced IS NULL OR forced IN ('500m', '1km', '2km', '6km'))
 ), best AS (

@@ -1,6 +1,6 @@
 -- Hourly series from the 1km tier for requests with valid times and range, by brute force.
 WITH q AS (
-  SELECT request_id, lat, lon, CASE WHEN regexp_full_match(start_time, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(start_time AS TIMESTAMPTZ) END AS s, CASE WHEN regexp_full_match(end_time, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(end_time AS TIMESTAMPTZ) END AS e FROM series_requests
+  SELECT request_id, lat, lon, CASE WHEN regexp_full_match(start_time, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(CASE WHEN length(start_time) = 10 THEN start_time || ' 00:00:00+00:00' WHEN regexp_matches(start_time, '(Z|[+-]\d{2}:\d{2})$') THEN start_time ELSE start_time || '+00:00' END AS TIMESTAMPTZ) END AS s, CASE WHEN regexp_full_match(end_time, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(CASE WHEN length(end_time) = 10 THEN end_time || ' 00:00:00+00:00' WHEN regexp_matches(end_time, '(Z|[+-]\d{2}:\d{2})$') THEN end_time ELSE end_time || '+00:00' END AS TIMESTAMPTZ) END AS e FROM series_requests
 ), ok AS (
   SELECT * FROM q WHERE s IS NOT NULL AND e IS NOT NULL AND epoch_us(e) - epoch_us(s) <= 720 * 3600000000 AND s <= e
 ), best AS (

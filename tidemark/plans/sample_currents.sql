@@ -1,6 +1,6 @@
 -- Current at each drift incident: nearest reading of the finest tier within 35 minutes, by brute force.
 WITH q AS (
-  SELECT request_id, lat, lon, CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(time AS TIMESTAMPTZ) END AS t FROM drift_requests
+  SELECT request_id, lat, lon, CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(CASE WHEN length(time) = 10 THEN time || ' 00:00:00+00:00' WHEN regexp_matches(time, '(Z|[+-]\d{2}:\d{2})$') THEN time ELSE time || '+00:00' END AS TIMESTAMPTZ) END AS t FROM drift_requests
 ), tier AS (
   SELECT q.request_id, min(CASE o.resolution WHEN '500m' THEN 0 WHEN '1km' THEN 1 WHEN '2km' THEN 2 WHEN '6km' THEN 3 END) AS rnk
   FROM q JOIN current_obs o ON o.time BETWEEN q.t - INTERVAL 35 MINUTE AND q.t + INTERVAL 35 MINUTE
