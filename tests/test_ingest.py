@@ -99,3 +99,14 @@ def test_overtaken_counts_match_pairs(spark):
            ingest.overtaken_counts(files, "dataset", "first_time", "landed_at").collect()}
     want = {a[0]: sum(1 for b in rows if b[1] == a[1] and b[2] > a[2] and b[3] < a[3]) for a in rows}
     assert got == want
+
+
+def test_coverage_violations(spark):
+    cat = spark.createDataFrame(CAT, CATALOG)
+    t = datetime(2025, 12, 1, 5)
+    obs = spark.createDataFrame([("500m", t, 37.5, -122.5, 0.1, 0.1),      # inside
+                                 ("500m", t, 38.5, -122.5, 0.1, 0.1),      # north of the box
+                                 ("500m", t, 37.25, -122.85, 0.1, 0.1),    # on the corner: inside
+                                 ("2km", t, 29.0, -120.0, 0.1, 0.1)], OBS)
+    got = {r["resolution"]: r["rows"] for r in status.coverage_violations(obs, cat).collect()}
+    assert got == {"500m": 1, "2km": 1}

@@ -48,8 +48,3 @@ def parse_instant(text: Column | str) -> Column:
 def with_instants(df: DataFrame, specs: Sequence[tuple[str, str]]) -> DataFrame:
     """Add parsed UTC instants: ``specs`` lists ``(out, text_column)``."""
     return df.withColumns({out: parse_instant(src) for out, src in specs})
-
-
-def hour_floor(ts: Column | str) -> Column:
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", ts)

@@ -204,3 +204,16 @@ def ingest_lag(log: DataFrame) -> DataFrame:
     return agg.select("dataset", "day", "chunks", (F.col("_min") / hour).alias("min_lag_hours"),
                       (F.col("_sum") / F.col("chunks") / hour).alias("mean_lag_hours"),
                       (F.col("_max") / hour).alias("max_lag_hours"))
+
+
+def coverage_violations(obs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per tier and UTC day, stored rows lying outside their tier's catalog
+    coverage box (closed bounds, stored floats as doubles): readings the
+    collector should never have requested."""
+    boxes = F.broadcast(catalog.select("resolution", "south", "north", "west", "east"))
+    lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
+    inside = lat.between(F.col("south"), F.col("north")) & lon.between(F.col("west"), F.col("east"))
+    return (obs.join(boxes, "resolution").where(~inside)
+            .groupBy("resolution", F.to_date("time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
+                 F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon")))

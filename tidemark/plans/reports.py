@@ -98,3 +98,9 @@ def ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Load delay per dataset and day of data."""
     (log,) = _tables(spark, folder, "ingest_log")
     return status.ingest_lag(log)
+
+
+def coverage_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows outside their tier's coverage box, per tier and day."""
+    obs, cat = _tables(spark, folder, "current_obs", "grid_catalog")
+    return status.coverage_violations(obs, cat)
