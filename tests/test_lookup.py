@@ -83,3 +83,23 @@ def test_labels_not_dropped(spark):
                        (38.0, -123.0, "2025-01-01T14:00:00Z", None)])
     got = {r["request_id"]: r["status"] for r in lookup.point_lookup(req, obs).collect()}
     assert got == {0: "bad_time", 1: "unknown_resolution", 2: "not_found"}
+
+
+def test_area_cap_orders_and_counts_repeats(spark):
+    from tidemark.operators import area
+    from tidemark.schema import AREA_REQUESTS
+
+    t = datetime(2025, 1, 1, 14)
+    rows = [("2km", t, 38.0 + i / 100, -123.0, 0.1, 0.1) for i in range(12)]
+    rows.append(rows[0])                                   # a repeated stored row
+    rows.append(("2km", datetime(2025, 1, 1, 15), 38.0, -123.0, 0.2, 0.2))  # 14:30 also sees 15:00
+    obs = spark.createDataFrame(rows, OBS)
+    req = spark.createDataFrame([
+        (1, t, 37.9, 38.2, -123.1, -122.9, "2025-01-01T14:30:00Z", None),
+        (2, t, 37.9, 38.2, -122.9, -123.1, "2025-01-01T14:30:00Z", None),   # west > east: empty
+    ], AREA_REQUESTS)
+    got = area.area_lookup(req, obs, limit=10).collect()
+    assert {r["request_id"] for r in got} == {1} and len(got) == 10
+    assert sorted(r["lat"] for r in got)[:2] == [38.0, 38.0]
+    capped = {r["request_id"]: r["matched"] for r in area.area_capped_requests(req, obs, limit=10).collect()}
+    assert capped == {1: 14}
