@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import find_leaks
+from tidemark.llm.embeddings import link_embeddings
+from tidemark.llm.language import fit_language_parser, identify_language
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.ngram_join import link_by_ngrams
+from tidemark.llm.quality import classify_quality
 from tidemark.llm.samples import held_out
+from tidemark.llm.secrets import scan_secrets, written
 from tidemark.llm.sharding import assign_shards, numbered
 from tidemark.llm.toxicity import fit_toxicity_model, score_toxicity
+from tidemark.llm.urls import filter_urls
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
+             ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +70,37 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     light = assign_shards(rows, shards=16).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard")
     return (numbered(light, "shard", ["doc_id", "text_crc32"], "slot")
             .select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors with a cosine of 0.93 or more to another of the same label, and
+    the groups they form; one vector of each group is kept."""
+    return link_embeddings(table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them;
+    ``held_out`` marks the rest, on which accuracy can be measured."""
+    documents, test = table(spark, folder, "documents"), held_out("doc_id", 4, 2)
+    found = identify_language(documents, fit_language_parser(documents.where(~test)))
+    return found.select("doc_id", test.alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets per document: counts, a digest of the plain findings and all
+    positions, parts of linked credentials included."""
+    return scan_secrets(table(spark, folder, "documents")).select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2(written(F.col("base")), 256).alias("base_sha256"),
+        written(F.concat("base", "linked")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return filter_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; its source is the site, and the source's
+    texts in one language are a section of it."""
+    return classify_quality(table(spark, folder, "documents"), table(spark, folder, "labels"),
+                            host=F.col("source"), path=F.col("lang"))
