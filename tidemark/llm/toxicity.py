@@ -113,10 +113,12 @@ def toxic_marks(features: list[np.ndarray], begins: np.ndarray, first: np.ndarra
     yet explained from the clean ones (likelihood ratio, with a bar that
     grows with the number of n-grams tried), and marks the words that hold it.
     """
-    ends = np.append(begins[1:], len(features[0]))
-    rows = np.repeat(np.repeat(np.arange(len(toxic)), np.diff(first)), ends - begins)
-    seen = np.unique(np.concatenate([rows.astype(np.int64) << FEATURE_BITS | f for f in features]))
-    row, feature = seen >> FEATURE_BITS, seen & ((1 << FEATURE_BITS) - 1)
+    edges = np.append(begins, len(features[0]))
+    seen = []
+    for row in range(len(toxic)):
+        own = np.sort(np.concatenate([f[edges[first[row]]:edges[first[row + 1]]] for f in features]))
+        seen.append(own[np.flatnonzero(np.diff(own, prepend=-1))])
+    row, feature = np.repeat(np.arange(len(toxic)), [len(x) for x in seen]), np.concatenate(seen)
     row, feature = row[feature > 0], feature[feature > 0]
     size = 1 << FEATURE_BITS
     clean = np.bincount(feature[~toxic[row]], minlength=size)
@@ -131,10 +133,9 @@ def toxic_marks(features: list[np.ndarray], begins: np.ndarray, first: np.ndarra
             break
         marked[best] = True
         open_[row[feature == best]] = False
-    of_word = np.repeat(np.arange(len(begins)), ends - begins)
     words = np.zeros(len(begins), bool)
     for f in features:
-        words[of_word[marked[f]]] = True
+        words |= np.logical_or.reduceat(marked[f], begins)
     return words & np.repeat(toxic, np.diff(first))
 
 
@@ -160,8 +161,8 @@ def fit_chain_tagger(texts: Sequence[str], toxic: Sequence[int], passes: int = 3
     step, chain, marks = step[picked], number[chain[picked]], marks[picked]
     ends = np.append(begins[1:], len(features[0]))
     lengths = (ends - begins)[picked]
-    at = np.repeat(begins[picked], lengths) + ranges(lengths)
-    features = [f[at] for f in features]
+    kept = np.repeat(picked, ends - begins)
+    features = [f[kept] for f in features]
     begins = np.cumsum(lengths) - lengths
     mask = np.zeros((CHAIN_WORDS, len(used)), bool)
     mask[step, chain] = True
@@ -177,7 +178,7 @@ def fit_chain_tagger(texts: Sequence[str], toxic: Sequence[int], passes: int = 3
         evidence[step, chain] = sum(np.add.reduceat(weights[f], begins) for f in features) + bias
         chance, pairs = marginals(evidence, mask, moves)
         error = marks - chance[step, chain]
-        spread = np.repeat(error, lengths)
+        spread = np.repeat(error.astype(np.float32), lengths)
         slope = sum(np.bincount(f, spread, size) for f in features) - 0.02 * weights
         slope[0] = 0
         past += slope ** 2
@@ -190,8 +191,8 @@ def fit_chain_tagger(texts: Sequence[str], toxic: Sequence[int], passes: int = 3
     return TaggerModel(weights, float(bias), moves)
 
 
-def fit_toxicity_model(documents: DataFrame, labels: DataFrame, per_label: int = 1500,
-                       longest: int = 8000) -> TaggerModel:
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, per_label: int = 1000,
+                       longest: int = 6000) -> TaggerModel:
     """Fit on a bounded sample: at most ``per_label`` toxic and as many clean
     documents of at most ``longest`` characters reach the driver.
 
