@@ -18,6 +18,7 @@ from tidemark.session import cut_lineage
 CONTEXT = 3                 # characters before the one that is predicted
 PRIOR = 2.0                 # weight of the shorter context, in characters
 BROADCAST_GRAMS = 500_000
+ADDRESSES_PER_TASK = 5_000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 Rule = tuple[str, str, str]   # host, path, "allow" or "block"
@@ -97,7 +98,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     address = F.concat("host", "path")
     known = cut_lineage(rows.groupBy(address.alias("address")).agg(
         *(F.sum(F.when(F.col("given") == v, 1).otherwise(0)).alias(v) for v in ("allow", "block"))), "addresses")
-    spread = known.select("address", "allow", "block", F.explode(_grams(F.col("address"))).alias("gram"))
+    # Addresses are short but make many grams: deal them out by number.
+    tasks = known.count() // ADDRESSES_PER_TASK + 1
+    spread = known.repartition(tasks).select("address", "allow", "block", F.explode(_grams(F.col("address"))).alias("gram"))
     counted = cut_lineage(spread.groupBy("gram").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")), "grams")
     ratios = cut_lineage(gram_ratios(counted), "ratios")
     if ratios.limit(BROADCAST_GRAMS + 1).count() <= BROADCAST_GRAMS:
