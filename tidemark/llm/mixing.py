@@ -51,10 +51,11 @@ def source_rates(documents: DataFrame, weights: Mapping[str, float] | None = Non
     else:
         named = documents.sparkSession.createDataFrame(list(weights.items()), "name string, weight double")
         weighted = volume.join(named, F.col("source").eqNullSafe(F.col("name")), "inner").where("weight > 0")
-    whole = weighted.agg(F.sum("weight").alias("weights")).crossJoin(volume.agg(F.sum("bytes").alias("total"))).first()
-    if not whole["weights"]:
+    weights_sum = weighted.agg(F.sum("weight")).first()[0]
+    total = volume.agg(F.sum("bytes")).first()[0]
+    if not weights_sum:
         return weighted.select("source", F.lit(0.0).alias("rate")).limit(0)
-    return weighted.select("source", (F.col("weight") / F.lit(whole["weights"]) * F.lit(float(size * whole["total"]))
+    return weighted.select("source", (F.col("weight") / F.lit(weights_sum) * F.lit(float(size * total))
                                       / F.col("bytes")).alias("rate"))
 
 
