@@ -60,3 +60,16 @@ def test_joined_steps_equal_grouped_kernel(spark, data_dir):
     grouped = sorted(tuple(r) for r in drift.drift_steps(seeds, obs).select(*cols).collect())
     joined = sorted(tuple(r) for r in drift.drift_steps_joined(seeds, obs).select(*cols).collect())
     assert grouped == joined
+
+
+def test_infinite_current_spoils_only_its_own_forecast(spark):
+    t = datetime(2025, 1, 1, 14)
+    inf = float("inf")
+    obs = spark.createDataFrame([("2km", t, 37.8, -122.5, 0.5, inf), ("2km", datetime(2025, 1, 2, 14), 37.8, -122.5, inf, 0.1),
+                                 ("2km", datetime(2025, 1, 3, 14), 37.8, -122.5, 0.5, 0.25)], OBS)
+    req = _req(spark, [(37.8, -122.5, f"2025-01-0{d}T14:00:00Z", 4) for d in (1, 2, 3)])
+    rows = drift.drift_forecast(req, obs).collect()
+    assert sorted((r["request_id"], r["hour"]) for r in rows) == [(i, h) for i in range(3) for h in range(5)]
+    assert {r["lat"] for r in rows if r["request_id"] == 2 and r["hour"]} == {37.80811}
+    record = {r["request_id"]: r for r in drift.drift_records(req, drift.drift_forecast(req, obs)).collect()}
+    assert [s["hour"] for s in record[0]["trajectory"]] == [0, 1, 2, 3, 4] and record[2]["warnings"] == []

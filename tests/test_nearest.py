@@ -1,6 +1,7 @@
 """The cell search must agree with comparing every query to every row."""
 
 import random
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -74,3 +75,23 @@ def test_radius_search_is_strict(spark):
     # Query 1 is exactly 0.5 from the first row: outside a strict radius.
     assert 1 not in got
     assert got[2] == 38.25
+
+
+def test_coarse_reading_within_reach_beats_fine_one_outside(spark):
+    obs = spark.createDataFrame([("500m", T0, 37.0, -122.11, 0.1, 0.1), ("6km", T0, 37.0, -122.05, 0.2, 0.2)], OBS)
+    q = spark.createDataFrame([(1, 37.0, -122.0, T0, T0, T0)],
+                              "qid long, _qlat double, _qlon double, lo timestamp, hi timestamp, t timestamp")
+    got = N.nearest(q, obs, ["qid"], target="t", radius=0.1, by_tier=False).collect()
+    assert [r["resolution"] for r in got] == ["6km"]
+
+
+def test_span_keeps_the_hour_that_daylight_saving_repeats(spark, monkeypatch):
+    rows = spark.sql("SELECT TIMESTAMP '2025-11-02 08:30:00Z' AS lo, TIMESTAMP '2025-11-02 09:30:00Z' AS hi")
+    obs = spark.sql("SELECT TIMESTAMP '2025-11-02 09:00:00Z' AS time")
+    monkeypatch.setenv("TZ", "America/Los_Angeles")
+    time.tzset()
+    try:
+        assert N.within_span(obs, rows).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # checked separately.
 ISO_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?$"
+    r"([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
 
 
@@ -48,3 +48,11 @@ def parse_instant(text: Column | str) -> Column:
 def with_instants(df: DataFrame, specs: Sequence[tuple[str, str]]) -> DataFrame:
     """Add parsed UTC instants: ``specs`` lists ``(out, text_column)``."""
     return df.withColumns({out: parse_instant(src) for out, src in specs})
+
+
+def instant_range(rows: DataFrame, first: str, last: str) -> tuple[Column, Column] | None:
+    """The least ``first`` and greatest ``last`` as constant instants, or None
+    without rows.  They travel as microseconds: a local date and time would be
+    ambiguous in the hour that daylight saving repeats."""
+    low, high = rows.agg(F.min(F.unix_micros(first)), F.max(F.unix_micros(last))).first()
+    return None if low is None else (F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.currents import to_readings
 from tidemark.functions.rounding import with_rounded
-from tidemark.operators.nearest import FULL_SNAPSHOT_ROWS, prepare
+from tidemark.functions.timetext import instant_range
+from tidemark.operators.nearest import FULL_SNAPSHOT_ROWS, prepare, within_span
 from tidemark.operators.requests import with_area_check
 from tidemark.schema import MAX_AREA_READINGS
 
@@ -57,7 +58,7 @@ def box_matches(boxes: DataFrame, obs: DataFrame, keys: Sequence[str]) -> DataFr
          .withColumn("lo", F.col("t") - _HALF_HOUR()).withColumn("hi", F.col("t") + _HALF_HOUR())
          .withColumn("_hour", F.explode(F.sequence(F.date_trunc("hour", "lo"),
                                                    F.date_trunc("hour", "hi"), _HOUR()))))
-    o = prepare(obs).join(b.select("resolution", "_hour").distinct(), ["resolution", "_hour"],
+    o = prepare(within_span(obs, b)).join(b.select("resolution", "_hour").distinct(), ["resolution", "_hour"],
                           "left_semi")
     on = ["resolution", "_hour"]
     largest = o.groupBy(*on).count().agg(F.max("count")).first()[0] or 0
@@ -115,12 +116,13 @@ def recent_map_frames(requests: DataFrame, obs: DataFrame, frames: int = 24,
                       pad_deg: float = 0.5, limit: int = MAX_AREA_READINGS) -> DataFrame:
     """For every valid viewport, its padded readings at each of the ``frames``
     most recent archive hours (the request's own time is ignored)."""
-    latest = obs.agg(F.max(F.date_trunc("hour", "time"))).first()[0]
-    if latest is None:
+    span = instant_range(obs, "time", "time")
+    if span is None:
         return to_readings(box_matches(area_boxes(requests, pad_deg), obs, ["request_id"])
                            .where(F.lit(False)).withColumn("frame_hour", F.col("time")),
                            "request_id", "frame_hour")
-    hours = F.sequence(F.lit(latest) - F.expr(f"INTERVAL {frames - 1} HOURS"), F.lit(latest), _HOUR())
+    latest = F.date_trunc("hour", span[1])
+    hours = F.sequence(latest - F.expr(f"INTERVAL {frames - 1} HOURS"), latest, _HOUR())
     boxes = (area_boxes(requests, pad_deg).withColumn("frame_hour", F.explode(hours))
              .withColumn("t", F.col("frame_hour")))
     m = box_matches(boxes, obs, ["request_id", "frame_hour"])

@@ -22,6 +22,12 @@ _US = 1_000_000
 _HOUR_US = 3600 * _US
 _WINDOW_US = SAMPLE_MINUTES * 60 * _US
 
+def _cos(angle: float) -> float:
+    """Cosine that is NaN for infinite angles, as in Spark, so that an infinite
+    current spoils its own forecast and no other."""
+    return math.cos(angle) if math.isfinite(angle) else math.nan
+
+
 def _sample(field: dict, lat: float, lon: float, t_us: int):
     """(u, v, rank) of the nearest reading of the finest tier in the window
     around ``t_us``, or None."""
@@ -59,6 +65,6 @@ def step_group(seeds: pd.DataFrame, field: pd.DataFrame) -> pd.DataFrame:
             u, v, rank = hit if hit is not None else (0.0, 0.0, None)
             lat_before = lat
             lat += (v * 3600) / METRES_PER_DEGREE
-            lon += (u * 3600) / (METRES_PER_DEGREE * math.cos(math.radians(lat_before)))
+            lon += (u * 3600) / (METRES_PER_DEGREE * _cos(math.radians(lat_before)))
             out.append((s.request_id, h + 1, t0 + (h + 1) * _HOUR_US, lat, lon, u, v, rank, hit is None))
     return pd.DataFrame(out, columns=STEP_COLUMNS)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tidemark.operators.status import high_water_marks
 
 # A grid time: exactly YYYY-MM-DDTHH:MM:SSZ.
-GRID_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+GRID_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
 # A number field read whole: decimal or exponent form, or NaN / inf / -inf.
-NUMBER_PATTERN = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|[Ii]nf(inity)?|[Nn]a[Nn])$"
+NUMBER_PATTERN = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|[Ii]nf(inity)?|[Nn]a[Nn])\z"
 
 def _HOUR() -> Column:
     return F.expr("INTERVAL 1 HOUR")
@@ -28,7 +28,7 @@ def _HOUR() -> Column:
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     return lines.withColumn("_f", F.split(text, ",", -1))
 
 

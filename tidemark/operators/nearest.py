@@ -32,6 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.timetext import instant_range
 from tidemark.schema import TIERS
 
 # Cell sides, in degrees, of the search pyramid.
@@ -89,12 +90,12 @@ def within_span(obs: DataFrame, queries: DataFrame, lo: str = "lo", hi: str = "h
     row groups.  Lookups over a few days then never read the rest of a
     multi-year archive.
     """
-    first, last = queries.agg(F.min(lo), F.max(hi)).first()
-    if first is None:
+    span = instant_range(queries, lo, hi)
+    if span is None:
         return obs.where(F.lit(False))
-    cond = F.col("time").between(F.lit(first), F.lit(last))
+    cond = F.col("time").between(*span)
     if "obs_date" in obs.columns:
-        cond = cond & F.col("obs_date").between(F.to_date(F.lit(first)), F.to_date(F.lit(last)))
+        cond = cond & F.col("obs_date").between(*map(F.to_date, span))
     return obs.where(cond)
 
 
@@ -164,9 +165,11 @@ def _hours(lo: str, hi: str) -> Column:
 
 
 def _pass(pending: DataFrame, o: DataFrame, on: list[str], query_cols: list[str], keys: list[str],
-          order: list[Column], lo: str, hi: str, forced: str | None) -> DataFrame:
+          order: list[Column], lo: str, hi: str, forced: str | None,
+          near_enough: Column | None = None) -> DataFrame:
     """Best candidate per query among the observations sharing ``on``; queries
-    with no candidate keep one row with null observation columns."""
+    with no candidate keep one row with null observation columns.  Candidates
+    that are not ``near_enough`` are dropped before the best is chosen."""
     p, ob = pending.alias("_q"), o.alias("_o")
 
     def pc(c: str) -> Column:
@@ -185,6 +188,8 @@ def _pass(pending: DataFrame, o: DataFrame, on: list[str], query_cols: list[str]
     if "resolution" not in query_cols:
         obs_cols.append(oc("resolution").alias("resolution"))
     cand = joined.select(*keep, *obs_cols).withColumn("_d2", _d2())
+    if near_enough is not None:
+        cand = cand.where(near_enough)
     w = Window.partitionBy(*keys).orderBy(*[c.asc_nulls_last() for c in order])
     return cand.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
@@ -231,10 +236,10 @@ def nearest(queries: DataFrame, obs: DataFrame, keys: Sequence[str], *,
 
     if radius is not None:
         g = radius * (1 + _EPS)
-        best = _pass(_block(hours_of(q), g), _cells(o, g, "_olat", "_olon"),
-                     base_on + ["_cx", "_cy"], qcols, keys, order, lo, hi, forced)
         lim = F.lit(radius * radius)
-        best = best.where(F.col("_d2") < lim if strict else F.col("_d2") <= lim)
+        best = _pass(_block(hours_of(q), g), _cells(o, g, "_olat", "_olon"),
+                     base_on + ["_cx", "_cy"], qcols, keys, order, lo, hi, forced,
+                     F.col("_d2") < lim if strict else F.col("_d2") <= lim)
         return best.select(*out_cols)
 
     if not levels or _largest_snapshot(o, base_on) <= FULL_SNAPSHOT_ROWS:
