@@ -14,6 +14,7 @@ from tidemark.llm.decontaminate import remove_leaked
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.ngram_join import link_by_ngrams
 from tidemark.llm.queries import table
+from tidemark.llm.runs import small_enough
 from tidemark.llm.sharding import assign_shards
 from tidemark.llm.toxicity import drop_toxic, fit_toxicity_model
 from tidemark.session import cut_lineage
@@ -26,11 +27,13 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near copies (five-word
-    shingles, Jaccard similarity 0.8); repeated rows of it go as well."""
+    shingles, Jaccard similarity 0.8).  Repeated rows of it go as well; rows
+    without an id cannot be grouped and stay."""
     groups = link_by_ngrams(docs, words=5, percent=80)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    kept = small_enough(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")))
+    single = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(repeated).unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.runs import block_pairs, bounds, whole_groups
+from tidemark.llm.runs import block_pairs, bounds, small_enough, whole_groups
 from tidemark.llm.tokens import mix, ranges, shingle_sets, slices
 from tidemark.session import cut_lineage
 
@@ -180,7 +180,7 @@ def open_pairs(met: DataFrame, percent: int) -> DataFrame:
 def verified(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose texts are similar enough."""
     pairs = cut_lineage(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = small_enough(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = (documents.select("doc_id", "text").join(needed, "doc_id", "left_semi")
              .groupBy("doc_id").agg(F.min("text").alias("text")))
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text")), "a")

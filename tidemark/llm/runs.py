@@ -9,10 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import cut_lineage
+
 # Most rows of one key in a block; two blocks meet in a task at a time.
 BLOCK_ROWS = 2048
 
 
+# Ids are broadcast up to this many rows (about 16 bytes each).
+BROADCAST_IDS = 1_000_000
+
+
+def small_enough(ids: DataFrame) -> DataFrame:
+    """Stage a table of ids and mark it for broadcast if it is small, so that
+    texts joined to it need not be shuffled.  Larger ones join by shuffle."""
+    ids = cut_lineage(ids, "ids")
+    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
+
+
 def block_pairs(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     """Deal the rows of every key into groups in which each pair of its rows
     meets at least once, sorted by group within partitions.
