@@ -13,9 +13,10 @@ parts.  This misses no pair, and common passages alone do not bring documents
 together.
 
 Copies and near copies come in groups of any size.  Equal sets are merged at
-the start; then each set is verified against its closest meeting partner, and
-only sets that this leaves in different components are compared with each other
-in full.  A link inside a component would not change the result.
+the start; then each set is verified against its closest meeting partner.  Of the
+sets that this leaves in different components, the closest pair of each two
+components is verified first, and all pairs that still lie apart after that.  A
+link inside a component would not change the result.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from tidemark.llm.tokens import mix, ranges, shingle_sets, slices
 from tidemark.session import cut_lineage
 
 GROUPS = 256        # coordinates of a count vector
+ODD_BITS = 2048     # finer groups, of which only odd or even is kept
 LEAF = 32           # points in a leaf of the tree
 CLASS_RATIO = 1.5   # growth of the size classes
 SPARE = 3           # parts beyond the need, so that empty parts can be left out
@@ -68,24 +70,27 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def describe_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: size and fingerprint of its shingle set, its meeting keys
-    and its count vector (``GROUPS`` little-endian 16-bit numbers)."""
+    its count vector (``GROUPS`` little-endian 16-bit numbers), and which of
+    ``ODD_BITS`` finer groups have an odd count."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sizes, prints, keys, counts = [], [], [], []
+            sizes, prints, keys, counts, odd = [], [], [], [], []
             for one in shingle_sets(batch.column("text"), words):
                 sizes.append(len(one))
                 prints.append(int(mix(one * np.uint64(0xD6E8FEB86659FD93)).sum().view(np.int64)) if len(one) else 0)
                 keys.append(part_keys(one, percent) if len(one) else np.zeros(0, np.int64))
                 counts.append(np.minimum(np.bincount((one & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS),
                                          65535).astype("<u2").tobytes() if len(one) else None)
+                fine = np.bincount((one >> np.uint64(8) & np.uint64(ODD_BITS - 1)).astype(np.int64), minlength=ODD_BITS)
+                odd.append(np.packbits(fine & 1 == 1).tobytes() if len(one) else None)
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys))), pa.array(counts, pa.binary())],
-                names=["doc_id", "n_shingles", "print", "keys", "counts"])
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys))), pa.array(counts, pa.binary()),
+                 pa.array(odd, pa.binary())], names=["doc_id", "n_shingles", "print", "keys", "counts", "odd"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, print long, keys array<long>, counts binary")
+        describe, "doc_id long, n_shingles long, print long, keys array<long>, counts binary, odd binary")
 
 
 def meetings(sets: DataFrame) -> DataFrame:
@@ -155,13 +160,18 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.
 
 def open_pairs(met: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that meet, lie in different components and may be similar
-    by their count vectors.  ``met``: key, id, component, size, counts."""
+    by their counts.  ``met``: key, id, component, size, counts, odd.
+
+    Returns (a, b, part_a, part_b, apart): the sets, their components, and the
+    least number of shingles in which they differ, from groups that are odd in
+    one and even in the other."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in whole_groups(batches, "group_id"):
             group, ids, part, sizes, own, low, high = (
                 chunk.column(c).to_numpy() for c in
                 ("group_id", "id", "component", "size", "own_block", "left_block", "right_block"))
             points = np.frombuffer(b"".join(chunk.column("counts").to_pylist()), "<u2").reshape(-1, GROUPS)
+            odd = np.frombuffer(b"".join(chunk.column("odd").to_pylist()), np.uint8).reshape(len(ids), -1)
             edge = bounds(group)
             found = []
             for a, b in zip(edge[:-1], edge[1:]):
@@ -169,12 +179,17 @@ def open_pairs(met: DataFrame, percent: int) -> DataFrame:
                     continue
                 i, j = tree_pairs(points[a:b], sizes[a:b], percent)
                 i, j = i + a, j + a
-                apart = (part[i] != part[j]) & ((low[i] == high[i]) | (own[i] != own[j]))
-                found.append(np.stack([np.minimum(ids[i], ids[j])[apart], np.maximum(ids[i], ids[j])[apart]]))
-            pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+                open_ = (part[i] != part[j]) & ((low[i] == high[i]) | (own[i] != own[j]))
+                i, j = i[open_], j[open_]
+                i, j = np.where(ids[i] < ids[j], i, j), np.where(ids[i] < ids[j], j, i)
+                apart = np.bitwise_count(odd[i] ^ odd[j]).sum(1, dtype=np.int64)
+                near = shares_enough(sizes[i], sizes[j], (sizes[i] + sizes[j] - apart) // 2, percent)
+                found.append(np.stack([ids[i], ids[j], part[i], part[j], apart])[:, near])
+            pairs = np.unique(np.concatenate([np.zeros((5, 0), np.int64), *found], axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), names=["a", "b", "part_a", "part_b", "apart"])
 
-    return block_pairs(met, "key", "id").mapInArrow(search, "a long, b long").distinct()
+    return block_pairs(met, "key", "id").mapInArrow(
+        search, "a long, b long, part_a long, part_b long, apart long").distinct()
 
 
 def verified(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -228,8 +243,20 @@ def link_by_ngrams(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     mixed = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least < most").select("key"))
     rest = (placed.join(mixed, "key")
-            .join(distinct.select("id", F.col("n_shingles").alias("size"), "counts"), "id"))
-    more = verified(open_pairs(rest, percent), documents, words, percent)
-    groups = connected_components(links.unionByName(more).unionByName(copies))
+            .join(distinct.select("id", F.col("n_shingles").alias("size"), "counts", "odd"), "id"))
+    pairs = cut_lineage(open_pairs(rest, percent), "open-pairs")
+    # The closest pair of two components likely joins them and settles the rest.
+    best = (pairs.groupBy(F.least("part_a", "part_b"), F.greatest("part_a", "part_b"))
+            .agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b"))
+    more = cut_lineage(verified(best, documents, words, percent), "links")
+    joined = cut_lineage(connected_components(
+        more.join(pairs, ["a", "b"]).select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))), "joined")
+    for side in ("a", "b"):
+        pairs = (pairs.join(joined.select(F.col("id").alias(f"part_{side}"), F.col("component_id").alias(f"now_{side}")),
+                            f"part_{side}", "left")
+                 .withColumn(f"now_{side}", F.coalesce(f"now_{side}", f"part_{side}")))
+    last = pairs.where("now_a <> now_b").select("a", "b").join(best, ["a", "b"], "left_anti")
+    last = verified(last, documents, words, percent)
+    groups = connected_components(links.unionByName(more).unionByName(last).unionByName(copies))
     return (described.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
