@@ -38,19 +38,23 @@ GROUPS = 256        # coordinates of a count vector
 ODD_BITS = 2048     # finer groups, of which only odd or even is kept
 LEAF = 32           # points in a leaf of the tree
 CLASS_RATIO = 1.5   # growth of the size classes
-SPARE = 3           # parts beyond the need, so that empty parts can be left out
 
 
-def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
-    """(class, parts) of the size classes in which a set of ``size`` shingles
-    can meet a similar one: its own, and the next if larger partners reach it."""
+def size_classes(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """(class, parts, spare parts) of the size classes in which a set of ``size`` shingles
+    can meet a similar one: its own, and the next if larger partners reach it.
+
+    Spare parts are those beyond the need.  There are about twice as many as
+    the smallest set of the class is expected to leave empty, so that nearly
+    every set can leave out its empty parts, which would meet all others."""
     own = int(math.log(size) / math.log(CLASS_RATIO) + 1e-9)
     found = []
     for number in (own, own + 1):
         least, most = CLASS_RATIO ** number, CLASS_RATIO ** (number + 1)
         if number == own or size * 100 / percent >= least - 1e-6:
             differ = int(2 * most * (100 - percent) / (100 + percent) + 1e-6)
-            found.append((number, differ + 1 + SPARE))
+            spare = 3 + int(2 * (differ + 1) * math.exp(-least * percent / 100 / (differ + 1)))
+            found.append((number, differ + 1 + spare, spare))
     return found
 
 
@@ -58,13 +62,13 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys under which a sorted set meets every set that is similar enough."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
     keys = []
-    for number, parts in size_classes(len(shingles), percent):
+    for number, parts, spare in size_classes(len(shingles), percent):
         edges = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
         key = mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) + np.arange(parts, dtype=np.uint64) + np.uint64(number << 32))
         full = cuts[1:] > cuts[:-1]
         # With few empty parts, a full one is equal too.
-        keys.append(key if parts - full.sum() > SPARE else key[full])
+        keys.append(key if parts - full.sum() > spare else key[full])
     return np.concatenate(keys).view(np.int64)
 
 
