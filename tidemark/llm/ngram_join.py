@@ -30,12 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.runs import block_pairs, bounds, small_enough, whole_groups
-from tidemark.llm.tokens import mix, ranges, shingle_sets, slices
+from tidemark.llm.runs import blocks_of_pairs, bounds, by_group, small_enough, whole_groups
+from tidemark.llm.tokens import mix, shingle_sets, slices, text_bytes
 from tidemark.session import cut_lineage
 
-GROUPS = 256        # coordinates of a count vector
-ODD_BITS = 2048     # finer groups, of which only odd or even is kept
+MOST_GROUPS = 1024  # coordinates of a count vector, but for sets of over 64 times as many
 LEAF = 32           # points in a leaf of the tree
 CLASS_RATIO = 1.5   # growth of the size classes
 
@@ -72,35 +71,58 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def describe_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: size and fingerprint of its shingle set, its meeting keys
-    its count vector (``GROUPS`` little-endian 16-bit numbers), and which of
-    ``ODD_BITS`` finer groups have an odd count."""
+def count_vector(shingles: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each group, one byte for each.
+
+    The number of groups is a power of two that grows with the set, so that
+    unlike sets seldom fill the same groups, and short texts have short vectors.
+    A group holds 64 shingles on average at most, so a byte is enough."""
+    size = len(shingles)
+    groups = 1 << math.ceil(math.log2(max(8, min(size / 2, MOST_GROUPS), size / 64)))
+    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint8).tobytes()
+
+
+def as_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Count vectors that lie one after the other, as rows of the narrowest
+    one's width: groups that are equal modulo that width are added up."""
+    width = int(np.diff(offsets).min())
+    parts = data[offsets[0]:offsets[-1]].reshape(-1, width).astype(np.uint32)
+    return np.add.reduceat(parts, (offsets[:-1] - offsets[0]) // width)
+
+
+def describe_sets(documents: DataFrame, words: int) -> DataFrame:
+    """Per document: size, fingerprint and count vector of its shingle set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sizes, prints, keys, counts, odd = [], [], [], [], []
+            sizes, prints, counts = [], [], []
             for one in shingle_sets(batch.column("text"), words):
                 sizes.append(len(one))
                 prints.append(int(mix(one * np.uint64(0xD6E8FEB86659FD93)).sum().view(np.int64)) if len(one) else 0)
-                keys.append(part_keys(one, percent) if len(one) else np.zeros(0, np.int64))
-                counts.append(np.minimum(np.bincount((one & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS),
-                                         65535).astype("<u2").tobytes() if len(one) else None)
-                fine = np.bincount((one >> np.uint64(8) & np.uint64(ODD_BITS - 1)).astype(np.int64), minlength=ODD_BITS)
-                odd.append(np.packbits(fine & 1 == 1).tobytes() if len(one) else None)
-            ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
+                counts.append(count_vector(one) if len(one) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys))), pa.array(counts, pa.binary()),
-                 pa.array(odd, pa.binary())], names=["doc_id", "n_shingles", "print", "keys", "counts", "odd"])
+                 pa.array(counts, pa.binary())], names=["doc_id", "n_shingles", "print", "counts"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, print long, keys array<long>, counts binary, odd binary")
+        describe, "doc_id long, n_shingles long, print long, counts binary")
+
+
+def meeting_keys(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Rows (key, id): the keys under which each document's set meets others."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            keys = [part_keys(one, percent) if len(one) else np.zeros(0, np.int64)
+                    for one in shingle_sets(batch.column("text"), words)]
+            ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(ids)], names=["key", "id"])
 
+    return documents.select("doc_id", "text").mapInArrow(find, "key long, id long")
 
-def meetings(sets: DataFrame) -> DataFrame:
+
+def meetings(keys: DataFrame) -> DataFrame:
     """Rows (key, id, first) for keys under which several sets meet; ``first``
     is the least of their ids.  Streams over sorted keys in constant memory."""
-    rows = (sets.select(F.explode("keys").alias("key"), "id").repartition("key").sortWithinPartitions("key", "id"))
+    rows = keys.repartition("key").sortWithinPartitions("key", "id")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key0, first0, told = None, None, False
@@ -136,8 +158,9 @@ def shares_enough(a: np.ndarray, b: np.ndarray, shared: np.ndarray, percent: int
     return 100 * shared >= percent * (a + b - shared)
 
 
-def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs i < j of count vectors that may be similar, by a packed R-tree.
+def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of count vectors that may be similar, by a packed R-tree, and the
+    most shingles that each pair can share.
 
     Points are packed by size and leading coordinates into leaves with an
     upper corner; a leaf is opened only if the summed minima of the query and
@@ -147,7 +170,7 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.
     points, sizes = points[order], sizes[order]
     starts = np.arange(0, len(points), LEAF)
     corners, least = np.maximum.reduceat(points, starts), sizes[starts]
-    left, right = [], []
+    left, right, most = [], [], []
     for i in range(len(points)):
         later = np.arange(i // LEAF, len(starts))
         later = later[100 * sizes[i] >= percent * least[later]]
@@ -155,45 +178,63 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.
         for leaf in later[shares_enough(sizes[i], least[later], np.minimum(shared, sizes[i]), percent)]:
             at = np.arange(max(i + 1, starts[leaf]), min(starts[leaf] + LEAF, len(points)))
             shared = np.minimum(points[at], points[i]).sum(1, dtype=np.int64)
-            at = at[shares_enough(sizes[i], sizes[at], shared, percent)]
-            left.append(np.full(len(at), i))
-            right.append(at)
-    left, right = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (left, right))
-    return order[left], order[right]
+            near = shares_enough(sizes[i], sizes[at], shared, percent)
+            left.append(np.full(near.sum(), i))
+            right.append(at[near])
+            most.append(shared[near])
+    left, right, most = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (left, right, most))
+    return order[left], order[right], most
+
+
+def may_be_similar(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose count vectors allow enough shared shingles."""
+    both = pairs
+    for side in ("a", "b"):
+        both = both.join(vectors.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"),
+                                        F.col("counts").alias(f"counts_{side}")), side)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = [int(as_points(np.frombuffer(x + y, np.uint8), np.array([0, len(x), len(x) + len(y)])).min(0).sum())
+                      for x, y in zip(batch.column("counts_a").to_pylist(), batch.column("counts_b").to_pylist())]
+            near = shares_enough(batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy(),
+                                 np.array(shared, np.int64), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return both.mapInArrow(compare, "a long, b long")
 
 
-def open_pairs(met: DataFrame, percent: int) -> DataFrame:
+def open_pairs(met: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that meet, lie in different components and may be similar
-    by their counts.  ``met``: key, id, component, size, counts, odd.
+    by their counts.  ``met``: key, id, component; ``vectors``: id, size, counts.
 
     Returns (a, b, part_a, part_b, apart): the sets, their components, and the
-    least number of shingles in which they differ, from groups that are odd in
-    one and even in the other."""
+    least number of shingles in which they differ."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in whole_groups(batches, "group_id"):
             group, ids, part, sizes, own, low, high = (
                 chunk.column(c).to_numpy() for c in
                 ("group_id", "id", "component", "size", "own_block", "left_block", "right_block"))
-            points = np.frombuffer(b"".join(chunk.column("counts").to_pylist()), "<u2").reshape(-1, GROUPS)
-            odd = np.frombuffer(b"".join(chunk.column("odd").to_pylist()), np.uint8).reshape(len(ids), -1)
+            data, offsets = text_bytes(chunk.column("counts").cast(pa.large_binary()).combine_chunks())
             edge = bounds(group)
             found = []
             for a, b in zip(edge[:-1], edge[1:]):
                 if (part[a:b] == part[a]).all():
                     continue
-                i, j = tree_pairs(points[a:b], sizes[a:b], percent)
+                i, j, shared = tree_pairs(as_points(data, offsets[a:b + 1]), sizes[a:b], percent)
                 i, j = i + a, j + a
                 open_ = (part[i] != part[j]) & ((low[i] == high[i]) | (own[i] != own[j]))
-                i, j = i[open_], j[open_]
+                i, j, shared = i[open_], j[open_], shared[open_]
                 i, j = np.where(ids[i] < ids[j], i, j), np.where(ids[i] < ids[j], j, i)
-                apart = np.bitwise_count(odd[i] ^ odd[j]).sum(1, dtype=np.int64)
-                near = shares_enough(sizes[i], sizes[j], (sizes[i] + sizes[j] - apart) // 2, percent)
-                found.append(np.stack([ids[i], ids[j], part[i], part[j], apart])[:, near])
+                found.append(np.stack([ids[i], ids[j], part[i], part[j], sizes[i] + sizes[j] - 2 * shared]))
             pairs = np.unique(np.concatenate([np.zeros((5, 0), np.int64), *found], axis=1), axis=1)
             yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), names=["a", "b", "part_a", "part_b", "apart"])
 
-    return block_pairs(met, "key", "id").mapInArrow(
-        search, "a long, b long, part_a long, part_b long, apart long").distinct()
+    # Vectors join last, so that they are shuffled once for each meeting.
+    # A pair can meet at different widths, which bound its difference differently.
+    dealt = blocks_of_pairs(met, "key", "id").drop("key").join(vectors, "id")
+    return (by_group(dealt).mapInArrow(search, "a long, b long, part_a long, part_b long, apart long")
+            .groupBy("a", "b", "part_a", "part_b").agg(F.max("apart").alias("apart")))
 
 
 def verified(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -228,27 +269,26 @@ def link_by_ngrams(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     id has several texts, its component joins those of all of them, and its
     least text stands for it in comparisons.
     """
-    described = cut_lineage(describe_sets(documents, words, percent), "sets")
+    described = cut_lineage(describe_sets(documents, words), "sets")
     usable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     merged = usable.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("id"))
     copies = usable.select("doc_id", "n_shingles", "print").join(merged, ["n_shingles", "print"])
     copies = cut_lineage(copies.select(F.col("doc_id").alias("a"), F.col("id").alias("b")).distinct(), "copies")
-    distinct = (usable.join(copies.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-                .withColumnRenamed("doc_id", "id").dropDuplicates(["id"]))
+    distinct = small_enough(copies.where("a = b").select(F.col("a").alias("doc_id")))
+    vectors = (usable.join(distinct, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+               .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "counts"))
 
-    met = cut_lineage(meetings(distinct), "meetings")
+    met = cut_lineage(meetings(meeting_keys(documents.join(distinct, "doc_id", "left_semi"), words, percent)), "meetings")
     closest = (met.where("id <> first").groupBy("id", "first").count()
-               .groupBy("id").agg(F.max_by("first", "count").alias("b")))
-    links = cut_lineage(verified(closest.select(F.col("id").alias("a"), "b"), documents, words, percent), "links")
+               .groupBy("id").agg(F.max_by("first", "count").alias("b")).select(F.col("id").alias("a"), "b"))
+    links = cut_lineage(verified(may_be_similar(closest, vectors, percent), documents, words, percent), "links")
     near = cut_lineage(connected_components(links), "near")
 
     placed = (met.select("key", "id").join(near, "id", "left")
               .select("key", "id", F.coalesce("component_id", "id").alias("component")))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least < most").select("key"))
-    rest = (placed.join(mixed, "key")
-            .join(distinct.select("id", F.col("n_shingles").alias("size"), "counts", "odd"), "id"))
-    pairs = cut_lineage(open_pairs(rest, percent), "open-pairs")
+    pairs = cut_lineage(open_pairs(placed.join(mixed, "key"), vectors, percent), "open-pairs")
     # The closest pair of two components likely joins them and settles the rest.
     best = (pairs.groupBy(F.least("part_a", "part_b"), F.greatest("part_a", "part_b"))
             .agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b"))

@@ -26,9 +26,9 @@ def small_enough(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
 
 
-def block_pairs(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+def blocks_of_pairs(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     """Deal the rows of every key into groups in which each pair of its rows
-    meets at least once, sorted by group within partitions.
+    meets at least once.
 
     Keys of up to ``BLOCK_ROWS`` rows form one group.  Larger ones are dealt
     into blocks by a hash of ``row_id``, and each pair of blocks forms a group
@@ -38,17 +38,26 @@ def block_pairs(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     """
     sizes = rows.groupBy(key).count().where("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
-    dealt = (rows.join(sizes, key)
-             .withColumn("blocks", blocks).drop("count")
-             .withColumn("own_block", F.pmod(F.xxhash64(row_id), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("left_block", F.least("own_block", "other"))
-             .withColumn("right_block", F.greatest("own_block", "other"))
-             .withColumn("group_id", F.xxhash64(key, "left_block", "right_block"))
-             .drop("blocks", "other"))
+    return (rows.join(sizes, key)
+            .withColumn("blocks", blocks).drop("count")
+            .withColumn("own_block", F.pmod(F.xxhash64(row_id), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("left_block", F.least("own_block", "other"))
+            .withColumn("right_block", F.greatest("own_block", "other"))
+            .withColumn("group_id", F.xxhash64(key, "left_block", "right_block"))
+            .drop("blocks", "other"))
+
+
+def by_group(dealt: DataFrame) -> DataFrame:
+    """Bring each group to one task, its rows one after the other."""
     return dealt.repartition("group_id").sortWithinPartitions("group_id")
 
 
+def block_pairs(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+    """:func:`blocks_of_pairs`, brought together by :func:`by_group`."""
+    return by_group(blocks_of_pairs(rows, key, row_id))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Chunks of sorted batches that never cut a run of equal ``key``."""
     held: list[pa.RecordBatch] = []
