@@ -84,7 +84,9 @@ def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     datasets were loaded).  The archive is written before the log, and the
     log statistics come from the cleaned rows before the stored-row check,
     so a replay after a crash appends nothing twice and still moves the
-    mark.  Returns the per-dataset report and the alert rows.
+    mark.  Returns the per-dataset report and the alert rows, which are also
+    added to a table beside the log (``.alerts``) with the time of the check;
+    a repeated run adds its alerts again.
     """
     cat = catalog if dataset is None else catalog.where(F.col("dataset") == dataset)
     lines = lines.join(F.broadcast(cat.select("dataset")), "dataset", "left_semi")
@@ -121,6 +123,8 @@ def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     alerts = None
     if check_staleness and not dry_run and dataset is None:
         alerts = cut_lineage(status.staleness_check(new_log, catalog, as_of), "staleness")
+        (alerts.withColumn("checked_at", F.lit(as_of).cast("timestamp"))
+         .write.mode("append").parquet(f"{log_path.rstrip('/')}.alerts"))
     return cut_lineage(report, "ingest-report"), alerts
 
 
