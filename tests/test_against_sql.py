@@ -5,13 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tidemark.plans import answers, loading, lookups, reports
+from tidemark.plans import answers, archive_jobs, loading, lookups, reports
 
 from .test_lookup import _duck
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "tidemark" / "plans"
 JOBS = {}
-for module in (lookups, reports, loading, answers):
+for module in (lookups, reports, loading, answers, archive_jobs):
     for name in dir(module):
         if (SQL_DIR / f"{name}.sql").exists():
             JOBS[name] = getattr(module, name)

@@ -1,6 +1,7 @@
 """Plan checks: no job joins by nested loops, and archive scans prune."""
 
 import inspect
+import re
 
 import pytest
 
@@ -27,6 +28,8 @@ def test_archive_scan_prunes_partitions(spark, data_dir):
     from tidemark.plans import archive_jobs
 
     df = archive_jobs.scan_archive_range(spark, f"{data_dir}/sf0.001", "1km")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # show filters in full
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(resolution" in plan or "resolution#" in plan
-    assert "obs_date" in plan and "PushedFilters" in plan
+    partition = re.search(r"PartitionFilters: \[(.*?)\]", plan).group(1)
+    assert "resolution" in partition and "obs_date" in partition
+    assert "GreaterThanOrEqual(time" in re.search(r"PushedFilters: \[(.*?)\]", plan).group(1)

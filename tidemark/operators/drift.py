@@ -28,6 +28,7 @@ from tidemark.functions.rounding import shortest_decimal, with_rounded
 from tidemark.operators import drift_kernel
 from tidemark.operators.drift_kernel import (_HOUR_US, _WINDOW_US, METRES_PER_DEGREE, SAMPLE_MINUTES,
                                              step_group)
+from tidemark.operators.fields import box_corner
 from tidemark.operators.nearest import explode_hours, finest_tier, nearest, tier_rank, tier_times
 from tidemark.operators.requests import with_drift_check
 from tidemark.schema import MAX_DRIFT_HOURS, TIERS
@@ -199,3 +200,17 @@ def drift_records(requests: DataFrame, trajectory: DataFrame) -> DataFrame:
         F.array().cast("array<string>"))
     return seeds.join(agg, "request_id").select("request_id", "incident", "hours", "trajectory",
                                                 warnings.alias("warnings"))
+
+
+def drift_exposure(trajectory: DataFrame) -> DataFrame:
+    """Per 0.125-degree box: the forecasts with an hourly position in it, the
+    first hour at which one is there, and how many end in it.  Forecasts
+    without data at their incident are left out."""
+    blind = trajectory.where("hour = 1 AND no_data").select("request_id")
+    last = trajectory.groupBy("request_id").agg(F.max("hour").alias("last_hour"))
+    inside = (trajectory.join(blind, "request_id", "left_anti").join(last, "request_id")
+              .where("abs(lat) < double('infinity') AND abs(lon) < double('infinity')")
+              .groupBy(box_corner("lat").alias("south"), box_corner("lon").alias("west"), "request_id")
+              .agg(F.min("hour").alias("hour"), F.max((F.col("hour") == F.col("last_hour")).cast("int")).alias("ended")))
+    return inside.groupBy("south", "west").agg(F.count("*").alias("forecasts"), F.min("hour").alias("first_hour"),
+                                               F.sum("ended").alias("ended"))

@@ -12,12 +12,12 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import ingest, status
+from tidemark.operators import ingest, revisions, status
 from tidemark.plans.loading import LOAD_AS_OF
 from tidemark.plans.lookups import _tables
-from tidemark.schema import INGEST_LOG
 from tidemark.session import cut_lineage, fresh_dir
 from tidemark.sources import archive
+from tidemark.sources.load_log import read_log, replace_log
 
 # The range read by the scan job when run on a table folder.
 SCAN_START = datetime(2025, 11, 1, 0, 0, tzinfo=timezone.utc)
@@ -35,14 +35,10 @@ def import_archive(spark: SparkSession, folder: str) -> str:
 def import_log(spark: SparkSession, folder: str) -> str:
     (log,) = _tables(spark, folder, "ingest_log")
     path = fresh_dir(spark, "ingest-log")
-    log.write.parquet(path)
+    replace_log(log, path)
     return path
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INGEST_LOG).parquet(path)
-
-
 def append_archive(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFrame:
     """Append the loader's new rows to an imported archive; rows per tier."""
     path = import_archive(spark, folder)
@@ -71,6 +67,15 @@ def dedupe_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive.dedupe_archive(spark, path, fresh_dir(spark, "dedupe"))
 
 
+def quarantine_lines(skipped: DataFrame, path: str) -> None:
+    """Add skipped lines to the table at ``path``, each file's line once."""
+    spark = skipped.sparkSession
+    spark.createDataFrame([], skipped.schema).write.mode("ignore").parquet(path)
+    known = spark.read.schema(skipped.schema).parquet(path).select("file_name", "line_no")
+    new = cut_lineage(skipped.join(known, ["file_name", "line_no"], "left_anti"), "skipped-lines")
+    new.write.mode("append").parquet(path)
+
+
 def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame, archive_path: str,
                       log_path: str, as_of: datetime, dataset: str | None = None,
                       backfill_days: int = 90, dry_run: bool = False,
@@ -82,9 +87,9 @@ def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     appends the new rows to the archive, then upserts one log row per landed
     file with valid rows, and finally checks staleness (only when all
     datasets were loaded).  The archive is written before the log, and the
-    log statistics come from the cleaned rows before the stored-row check,
-    so a replay after a crash appends nothing twice and still moves the
-    mark.  Returns the per-dataset report and the alert rows, which are also
+    log statistics come from all cleaned rows of a file, stored or not, so a
+    replay after a crash appends nothing twice and still moves the mark.
+    Skipped lines are kept once each beside the log (``.quarantine``).  Returns the per-dataset report and the alert rows, which are also
     added to a table beside the log (``.alerts``) with the time of the check;
     a repeated run adds its alerts again.
     """
@@ -101,17 +106,11 @@ def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     fresh = cut_lineage(fresh, "ingest-fresh")
     batch = ingest.merge_candidates(fresh, archive.scan_archive_covering(spark, archive_path, fresh))
     appended = archive.append_batch(batch, archive_path, dry_run=dry_run)
-    stats = ingest.ingest_batch_stats(fresh, lines)
-    if not dry_run:
-        # Skipped lines are kept beside the load for inspection.
-        ingest.malformed_lines(lines).write.mode("append").parquet(f"{log_path.rstrip('/')}.quarantine")
-    new_log_path = log_path
+    stats = ingest.ingest_batch_stats(valid, lines)
     if not dry_run:
-        staged = fresh_dir(spark, "ingest-log")
-        (ingest.upsert_ingest_log(log, stats, lines, as_of)
-         .withColumn("rows_added", F.col("rows_added").cast("int")).write.parquet(staged))
-        archive.swap_in(spark, staged, log_path, f"{staged}.replaced")
-    new_log = read_log(spark, new_log_path)
+        quarantine_lines(ingest.malformed_lines(lines), f"{log_path.rstrip('/')}.quarantine")
+        replace_log(ingest.upsert_ingest_log(log, stats, lines, as_of), log_path)
+    new_log = read_log(spark, log_path)
     marks_after = status.high_water_marks(new_log if not dry_run else log.unionByName(
         stats.select("dataset", "last_time", F.col("rows_added").cast("int"),
                      F.lit(as_of).cast("timestamp").alias("ingested_at"))), cat)
@@ -128,10 +127,40 @@ def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     return cut_lineage(report, "ingest-report"), alerts
 
 
+def _load_all(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    lines, cat = _tables(spark, folder, "grid_lines", "grid_catalog")
+    return run_hourly_ingest(spark, lines, cat, import_archive(spark, folder), import_log(spark, folder), LOAD_AS_OF)
+
+
 def hourly_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly loader over every landed file, into an imported archive."""
-    path = import_archive(spark, folder)
-    log_path = import_log(spark, folder)
+    return _load_all(spark, folder)[0]
+
+
+def post_load_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets still stalled after every landed file was loaded."""
+    return _load_all(spark, folder)[1]
+
+
+def upsert_ingest_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The load log after every landed file's statistics were merged into it
+    and it was replaced by the result."""
     lines, cat = _tables(spark, folder, "grid_lines", "grid_catalog")
-    report, _ = run_hourly_ingest(spark, lines, cat, path, log_path, LOAD_AS_OF)
-    return report
+    path = import_log(spark, folder)
+    valid = ingest.valid_observations(ingest.parse_grid_lines(lines, cat))
+    stats = ingest.ingest_batch_stats(valid, lines)
+    replace_log(ingest.upsert_ingest_log(read_log(spark, path), stats, lines, LOAD_AS_OF), path)
+    return read_log(spark, path).withColumn("rows_added", F.col("rows_added").cast("long"))
+
+
+def apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """An imported archive corrected by every landed file; each row says what
+    became of it."""
+    lines, cat = _tables(spark, folder, "grid_lines", "grid_catalog")
+    valid = ingest.valid_observations(ingest.parse_grid_lines(lines, cat))
+    path = import_archive(spark, folder)
+    corrected = cut_lineage(revisions.apply_revisions(archive.scan_archive(spark, path), valid, lines), "corrected")
+    staged = fresh_dir(spark, "revised-archive")
+    archive.write_archive(corrected, staged)
+    archive.swap_in(spark, staged, path, f"{staged}.replaced")
+    return corrected

@@ -28,3 +28,9 @@ def drift_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every drift forecast as one nested record."""
     req, obs = _tables(spark, folder, "drift_requests", "current_obs")
     return drift.drift_records(req, drift.drift_forecast(req, obs))
+
+
+def drift_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How many forecasts enter each stretch of sea, how soon, and end there."""
+    req, obs = _tables(spark, folder, "drift_requests", "current_obs")
+    return drift.drift_exposure(cut_lineage(drift.drift_forecast(req, obs), "drift-trajectory"))

@@ -75,13 +75,6 @@ def ingest_batch_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_batch_stats(valid, lines)
 
 
-def upsert_ingest_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The load log after merging every landed file's statistics."""
-    valid, lines, _ = _valid(spark, folder)
-    (log,) = _tables(spark, folder, "ingest_log")
-    return ingest.upsert_ingest_log(log, ingest.ingest_batch_stats(valid, lines), lines, LOAD_AS_OF)
-
-
 def pending_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch windows still to load as of the end of the span (90-day backfill)."""
     log, cat = _tables(spark, folder, "ingest_log", "grid_catalog")
