@@ -44,3 +44,17 @@ def export_readings_json(readings: DataFrame, path: str) -> DataFrame:
     rows = cut_lineage(reading_json(readings), "json")
     rows.select(F.col("json").alias("value")).write.mode("overwrite").text(path)
     return rows
+
+
+def read_readings_json(rows: DataFrame) -> DataFrame:
+    """``request_id`` and the eight values read back from each ``json`` text,
+    with ``u_text``, ``v_text`` and ``speed_text``: those numbers exactly as
+    written, null where the value is infinite."""
+    fields = ", ".join(["time timestamp", *(f"{name} double" for name in NUMBER_FIELDS), "resolution string"])
+
+    def written(name: str) -> Column:
+        return F.nullif(F.regexp_extract("json", f'"{name}":(-?[0-9][^,}}]*)', 1), F.lit(""))
+
+    return (rows.withColumn("value", F.from_json("json", fields))
+            .select("request_id", "value.*", written("u_ms").alias("u_text"), written("v_ms").alias("v_text"),
+                    written("speed_ms").alias("speed_text")))
