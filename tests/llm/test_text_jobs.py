@@ -110,6 +110,16 @@ def test_toxic_texts_are_scored_located_and_dropped(spark):
     assert drop_toxic(docs, nothing).count() == 403
 
 
+def test_insults_in_long_texts_are_learnt(spark):
+    # "grobian" stands for an insult.
+    rows = [(i, f"{_prose(1150)[:7000]} {'Grobian' if i % 2 else 'table'}") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(6000 < len(text) <= 8000 for _, text in rows)
+    model = fit_toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    short = spark.createDataFrame([(1, "a Grobian here"), (2, "a table here")], "doc_id long, text string")
+    assert [r["doc_id"] for r in drop_toxic(short, model).collect()] == [2]
+
+
 def test_mixing_reaches_weights_and_repeats_itself(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("abcdefghi").alias("text"), F.when(
         F.col("id") % 6 > 0, "big").when(F.col("id") % 12 == 0, "small").alias("source"), F.lit(1).alias("rate"))
