@@ -7,7 +7,7 @@ import numpy as np
 from tidemark.llm import runs
 from tidemark.llm.components import connected_components
 from tidemark.llm.embeddings import link_embeddings
-from tidemark.llm.ngram_join import link_by_ngrams
+from tidemark.llm.ngram_join import link_by_ngrams, part_keys
 
 
 def _components(ids, links):
@@ -86,3 +86,12 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert 0.99 * 2 * len(links) <= sum(r["n_links"] for r in got.values()) <= 2 * len(links)
     assert sum(got[i]["component_id"] == want[i] for i in want) >= 0.98 * len(want)
     assert all(got[i]["kept"] and got[i]["n_links"] == 0 for i in got if i >= 1000)
+
+
+def test_similar_sets_of_unlike_sizes_meet():
+    random = np.random.default_rng(5)
+    for percent in (20, 40, 60, 80):
+        for size in (*range(5, 60), 300):
+            large = np.sort(random.integers(0, 2 ** 64, size, np.uint64))
+            small = np.sort(random.permutation(large)[:-(-size * percent // 100)])
+            assert len(np.intersect1d(part_keys(large, percent), part_keys(small, percent)))

@@ -41,19 +41,19 @@ CLASS_RATIO = 1.5   # growth of the size classes
 
 def size_classes(size: int, percent: int) -> list[tuple[int, int, int]]:
     """(class, parts, spare parts) of the size classes in which a set of ``size`` shingles
-    can meet a similar one: its own, and the next if larger partners reach it.
+    can meet a similar one: its own, and the next ones as far as larger partners reach.
 
     Spare parts are those beyond the need.  There are about twice as many as
     the smallest set of the class is expected to leave empty, so that nearly
     every set can leave out its empty parts, which would meet all others."""
     own = int(math.log(size) / math.log(CLASS_RATIO) + 1e-9)
-    found = []
-    for number in (own, own + 1):
+    found, number = [], own
+    while number == own or size * 100 / percent >= CLASS_RATIO ** number - 1e-6:
         least, most = CLASS_RATIO ** number, CLASS_RATIO ** (number + 1)
-        if number == own or size * 100 / percent >= least - 1e-6:
-            differ = int(2 * most * (100 - percent) / (100 + percent) + 1e-6)
-            spare = 3 + int(2 * (differ + 1) * math.exp(-least * percent / 100 / (differ + 1)))
-            found.append((number, differ + 1 + spare, spare))
+        differ = int(2 * most * (100 - percent) / (100 + percent) + 1e-6)
+        spare = 3 + int(2 * (differ + 1) * math.exp(-least * percent / 100 / (differ + 1)))
+        found.append((number, differ + 1 + spare, spare))
+        number += 1
     return found
 
 
