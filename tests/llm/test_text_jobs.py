@@ -56,6 +56,18 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in identify_language(docs, build_parser({})).collect()} == {"und"}
 
 
+def test_every_sampled_text_teaches_its_language(spark):
+    # Both languages begin alike and differ in the texts with the highest ids.
+    def text(letters):
+        return "".join(RND.choice(letters) for _ in range(1000))
+    rows = [(i, text("abcd" if i < 120 else "efgh" if i % 2 else "ijkl"), "x" if i % 2 else "y") for i in range(180)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    late = docs.where("doc_id >= 120")
+    for bound in (400_000, 20_000):
+        got = {r["doc_id"]: r["lang_pred"] for r in identify_language(late, fit_language_parser(docs, most_symbols=bound)).collect()}
+        assert got == {i: lang for i, _, lang in rows[120:]}
+
+
 def test_secrets_equal_a_plain_scan_and_parts_are_linked(spark):
     # All credentials here are made up for the test.
     token = "Zq9Xw8Ev7Rt6By5Nu4Mi3Lo2Kp1Jh0Gf"

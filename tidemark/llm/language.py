@@ -11,7 +11,7 @@ table lookup serves all segments and languages of a step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +24,6 @@ from tidemark.llm.samples import sample_keys
 from tidemark.llm.tokens import LOWER, NOT_LETTER, ranges, slices, text_bytes
 
 SEGMENT = 256             # symbols parsed at a stretch; a phrase ends with its segment
-SAMPLE_BYTES = 16_000     # sample text per language
-ALL_SAMPLE_BYTES = 400_000
 
 
 class Parser(NamedTuple):
@@ -81,19 +79,33 @@ def to_symbols(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> tu
     return found[keep], np.diff(total[offsets])
 
 
-def build_parser(samples: Mapping[str, str]) -> Parser:
-    """Automata of a sample text per language."""
+def equal_shares(lengths: np.ndarray, total: int) -> np.ndarray:
+    """How much to take of each text so that ``total`` is not exceeded; what
+    short texts leave over goes to longer ones."""
+    taken = np.zeros_like(lengths)
+    for place, i in enumerate(np.argsort(lengths, kind="stable")):
+        taken[i] = min(lengths[i], total // (len(lengths) - place))
+        total -= taken[i]
+    return taken
+
+
+def build_parser(samples: Mapping[str, Sequence[str]], most_symbols: int = 400_000) -> Parser:
+    """Automata of sample texts per language.  ``most_symbols`` bounds the
+    sample text of all languages together, and so the size of the table."""
     languages = sorted(samples)
-    size = min(SAMPLE_BYTES, ALL_SAMPLE_BYTES // max(1, len(languages)))
-    texts = [LOWER[np.frombuffer(samples[x].encode(), np.uint8)] for x in languages]
-    letters = np.unique(np.concatenate([np.zeros(0, np.uint8), *texts]))
+    size = most_symbols // max(1, len(languages))
+    texts = [text_bytes(pa.array([f"{x} " for x in samples[lang]], pa.string())) for lang in languages]
+    letters = np.unique(np.concatenate([np.zeros(0, np.uint8), *(LOWER[data] for data, _ in texts)]))
     letters = letters[~NOT_LETTER[letters]]
     width = len(letters) + 3                       # and separator, unknown letter, padding
     symbols = np.where(NOT_LETTER, 0, width - 2)
     symbols[letters] = np.arange(1, len(letters) + 1)
     tables, roots, offset = [], [], 0
-    for text in texts:
-        own = to_symbols(text, np.array([0, len(text)]), symbols)[0][:size]
+    for data, offsets in texts:
+        own, lengths = to_symbols(data, offsets, symbols)
+        taken = equal_shares(lengths, size)
+        own = own[ranges(lengths) < np.repeat(taken, lengths)]
+        own[np.cumsum(taken)[taken > 0] - 1] = 0   # no phrase runs on from text to text
         table = suffix_automaton(own, width)
         ends = table < 0
         table = np.where(ends, np.maximum(table[0], 0), table) * width + offset
@@ -124,13 +136,17 @@ def count_phrases(column: pa.Array, parser: Parser) -> np.ndarray:
     return (total[:, ends[1:]] - total[:, ends[:-1]]).T
 
 
-def fit_language_parser(documents: DataFrame, per_language: int = 48) -> Parser:
+def fit_language_parser(documents: DataFrame, per_language: int = 48, most_symbols: int = 400_000) -> Parser:
     """Sample up to ``per_language`` documents of each non-null ``lang`` and
-    build the automata from up to 1,000 characters of each."""
+    build the automata from up to 1,000 characters of each.
+
+    ``most_symbols`` bounds the sample text (in bytes) of all languages
+    together.  If there is more, languages get equal parts of it, and so do
+    the documents of a language."""
     keys = sample_keys(documents.where(F.length("text") > 0), "lang", "doc_id", per_language)
     rows = (documents.select("doc_id", F.substring("text", 1, 1000).alias("text"))
             .join(F.broadcast(keys), "doc_id").toPandas().sort_values(["lang", "doc_id", "text"]))
-    return build_parser({lang: " ".join(x) for lang, x in rows.groupby("lang")["text"]})
+    return build_parser({lang: list(x) for lang, x in rows.groupby("lang")["text"]}, most_symbols)
 
 
 def identify_language(documents: DataFrame, parser: Parser) -> DataFrame:
