@@ -86,6 +86,20 @@ def test_secrets_equal_a_plain_scan_and_parts_are_linked(spark):
     assert len(got) == 8 and linked[5] == "" and [x.split(":")[0] for x in linked[4].split(",")] == ["login", "endpoint", "token"]
 
 
+def test_long_secrets_link_with_what_follows_them(spark):
+    # All credentials here are made up for the test.
+    key = "Zq9Xw8Ev7Rt6By5N" * 40
+    gap = " -" * 200
+    texts = [f"me@example.org {key} https://db.example.org", f"me@example.org{gap} {key} https://db.example.org"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def kinds(**reach):
+        found = scan_secrets(rows, **reach).select("doc_id", written(F.col("linked"))).collect()
+        return {i: [x.split(":")[0] for x in spans.split(",") if x] for i, spans in found}
+    assert kinds() == {0: ["token"], 1: []}
+    assert kinds(reach=2000) == {i: ["login", "token", "endpoint"] for i in (0, 1)}
+
+
 def test_url_rules_and_models(spark):
     rules = [("bad.test", "/", "block"), ("good.test", "/", "allow"), ("good.test", "/spam/", "block")]
     urls = [f"http://a.bad.test/casino/win{i}" for i in range(30)] + [f"https://GOOD.test/docs/guide{i}?q" for i in range(30)]

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tidemark.session import cut_lineage
 
-REACH = 200   # characters between the starts of parts of one credential
-
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 LEAST_VALUE = 6
 # An access key id has 20 characters or more, a hexadecimal secret 24 or more.
@@ -56,12 +54,13 @@ def written(found: Column) -> Column:
         ":", F.element_at(kind, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
-def scan_secrets(documents: DataFrame) -> DataFrame:
+def scan_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     """Secrets in every whole text of (doc_id, text).
 
     Returns a row per input row: doc_id; ``n_assign``, ``n_access``, ``n_hex``;
     ``base`` (spans of these three kinds) and ``linked`` (spans of weak parts
-    of complete credentials), arrays of (start, kind, end).  Null and empty
+    of complete credentials), arrays of (start, kind, end).  Parts belong together
+    if at most ``reach`` characters lie between them.  Null and empty
     texts have no spans; repeated rows are reported alike.
     """
     text = F.coalesce("text", F.lit(""))
@@ -78,16 +77,17 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     complete = ((F.size(F.concat("assign", "hex", "token")) > 0) & (F.size(F.concat("access", "login")) > 0)
                 & (F.size("endpoint") > 0))
     parts = (rows.where(complete).select("row", F.explode(F.concat("base", free, "login", "endpoint")).alias("part"))
-             .select("row", "part", F.col("part.start").alias("start"),
+             .select("row", "part", F.col("part.start").alias("start"), F.col("part.end").alias("end"),
                      F.when(F.col("part.kind").isin(0, 2, 3), "secret").when(F.col("part.kind") == 5, "endpoint")
                      .otherwise("identifier").alias("role")).distinct())
-    # Parts within reach of each other lie in the same or in adjoining scopes.
-    scope = F.floor(F.col("start") / REACH)
-    near = (parts.withColumn("scope", F.explode(F.array(scope - 1, scope, scope + 1)))
-            .select("row", "scope", F.col("start").alias("other_start"), F.col("role").alias("other_role")))
-    linked = (parts.where("part.kind >= 3").withColumn("scope", scope).join(near, ["row", "scope"])
-              .where((F.col("role") != F.col("other_role")) & F.col("other_start").between(
-                  F.col("start") - REACH, F.col("start") + REACH))
+    # Parts within reach of each other share a scope once one is widened by the reach.
+    width = max(reach, 1)
+    scopes = lambda start, end: F.explode(F.sequence(F.floor(start / width), F.floor(end / width)))
+    near = parts.select("row", scopes(F.col("start") - reach, F.col("end") + reach).alias("scope"),
+                        F.col("start").alias("other_start"), F.col("end").alias("other_end"), F.col("role").alias("other_role"))
+    linked = (parts.where("part.kind >= 3").withColumn("scope", scopes(F.col("start"), F.col("end"))).join(near, ["row", "scope"])
+              .where((F.col("role") != F.col("other_role")) & (F.col("other_start") <= F.col("end") + reach)
+                     & (F.col("other_end") >= F.col("start") - reach))
               .groupBy("row", "part").agg(F.min("other_role").alias("one"), F.max("other_role").alias("two"))
               .where("one <> two").groupBy("row").agg(F.collect_list("part").alias("linked")))
     return (rows.join(linked, "row", "left")
