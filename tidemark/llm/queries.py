@@ -6,10 +6,15 @@ returns compact rows: ids, figures and positions rather than texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.alignment import align_tokens, weigh_links
+from tidemark.llm.byte_pairs import decode_tokens, encode_texts, read_vocabulary
 from tidemark.llm.decontaminate import find_leaks
+from tidemark.llm.divergence import audit_sources
 from tidemark.llm.embeddings import link_embeddings
 from tidemark.llm.language import fit_language_parser, identify_language
 from tidemark.llm.mixing import mix_sources
@@ -104,3 +109,36 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     texts in one language are a section of it."""
     return classify_quality(table(spark, folder, "documents"), table(spark, folder, "labels"),
                             host=F.col("source"), path=F.col("lang"))
+
+
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file of ``folder``, by default that of ``TOKENIZER_DIR``."""
+    return read_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's byte-level BPE tokens, and the
+    digest of the text decoded from them."""
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(table(spark, folder, "documents").select("doc_id", "text"), ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"), "token_ids")
+    return decode_tokens(encoded, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document: tokens,
+    common groups, overlap links and how usual these links are in the corpus."""
+    aligned = align_tokens(table(spark, folder, "documents").select("doc_id", "text"),
+                           vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_shared", "links",
+                                      digest.alias("groups_sha256"))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How every source differs from the others of its language, and the words
+    that set it apart from the language."""
+    return audit_sources(table(spark, folder, "documents"))
