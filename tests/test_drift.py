@@ -1,9 +1,14 @@
 """Drift stepping, checked against hand-worked positions."""
 
-from datetime import datetime
+import math
+import random
+from datetime import datetime, timedelta
+
+import numpy as np
+import pytest
 
 from tidemark.operators import drift
-from tidemark.schema import DRIFT_REQUESTS, OBS
+from tidemark.schema import DRIFT_REQUESTS, OBS, TIERS
 
 
 def _req(spark, rows):
@@ -50,16 +55,39 @@ def test_invalid_horizons_take_no_part(spark):
     assert hours == {2: 24}
 
 
-def test_joined_steps_equal_grouped_kernel(spark, data_dir):
-    from tidemark.sources.tables import read_table
-    folder = f"{data_dir}/sf0.001"
-    req = read_table(spark, folder, "drift_requests").where("hours is null or hours <= 6")
-    obs = read_table(spark, folder, "current_obs")
+def _brute_force(seeds, obs):
+    """Every step compares its position with all readings of its window."""
+    rows = []
+    for s in seeds:
+        lat, lon, at = s["lat"], s["lon"], s["time_utc"]
+        for hour in range(1, s["hours"] + 1):
+            near = [(TIERS.index(o["resolution"]), (o["lon"] - lon) ** 2 + (o["lat"] - lat) ** 2, abs(o["time"] - at), o["time"],
+                     o["lat"], o["lon"], o["u"], o["v"]) for o in obs if abs(o["time"] - at) <= timedelta(minutes=35)]
+            *_, u, v = min(near, default=(0.0, 0.0))
+            u, v = (float(np.format_float_positional(np.float32(x))) for x in (u, v))
+            lat, lon = lat + v * 3600 / 111000, lon + u * 3600 / (111000 * math.cos(math.radians(lat)))
+            at += timedelta(hours=1)
+            rows.append((s["request_id"], hour, lat, lon, TIERS[min(near)[0]] if near else None))
+    return rows
+
+
+@pytest.mark.parametrize("group_rows", [1, 4_000_000])
+def test_steps_equal_brute_force_on_a_dense_grid(spark, monkeypatch, group_rows):
+    """A made-up grid with holes, half hours and silent tiers, in spans of one hour and of all hours."""
+    monkeypatch.setattr(drift, "MAX_GROUP_ROWS", group_rows)
+    monkeypatch.setattr(drift, "SEEDS_PER_GROUP", 3)
+    rnd, t0 = random.Random(4), datetime(2025, 1, 1, 20)
+    obs = spark.createDataFrame([
+        (tier, t0 + timedelta(hours=h), 37 + i / 20, -123 + j / 20, round(rnd.uniform(-1, 1), 3), round(rnd.uniform(-1, 1), 3))
+        for tier, hours in (("1km", (0, 1, 3, 3.5, 7)), ("6km", range(6))) for h in hours for i in range(12) for j in range(12)
+        if rnd.random() < 0.8], OBS)
+    req = _req(spark, [(rnd.uniform(36, 39), rnd.uniform(-124, -121), f"2025-01-01T{20 + i % 4}:{i % 2 * 3}0:00Z", 1 + i % 9)
+                       for i in range(20)])
     seeds = drift.with_drift_check(req).where("error is null")
-    cols = ["request_id", "hour", "time", "lat", "lon", "u", "v", "resolution", "no_data"]
-    grouped = sorted(tuple(r) for r in drift.drift_steps(seeds, obs).select(*cols).collect())
-    joined = sorted(tuple(r) for r in drift.drift_steps_joined(seeds, obs).select(*cols).collect())
-    assert grouped == joined
+    got = drift.drift_steps(seeds, obs).where("hour > 0").select("request_id", "hour", "lat", "lon", "resolution").collect()
+    want = _brute_force(seeds.collect(), obs.collect())
+    assert [(r[0], r[1], r[4]) for r in sorted(got)] == [(r[0], r[1], r[4]) for r in sorted(want)]
+    assert np.allclose([r[2:4] for r in sorted(got)], [r[2:4] for r in sorted(want)], rtol=0, atol=1e-9)
 
 
 def test_infinite_current_spoils_only_its_own_forecast(spark):

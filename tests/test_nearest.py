@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from tidemark.functions.spans import within_span
 from tidemark.operators import nearest as N
 from tidemark.schema import OBS
 
@@ -91,7 +92,7 @@ def test_span_keeps_the_hour_that_daylight_saving_repeats(spark, monkeypatch):
     monkeypatch.setenv("TZ", "America/Los_Angeles")
     time.tzset()
     try:
-        assert N.within_span(obs, rows).count() == 1
+        assert within_span(obs, rows).count() == 1
     finally:
         monkeypatch.undo()
         time.tzset()

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.currents import to_readings
 from tidemark.functions.rounding import with_rounded
+from tidemark.functions.spans import within_span
 from tidemark.functions.timetext import instant_range
-from tidemark.operators.nearest import FULL_SNAPSHOT_ROWS, prepare, within_span
+from tidemark.operators.nearest import FULL_SNAPSHOT_ROWS, prepare
 from tidemark.operators.requests import with_area_check
 from tidemark.schema import MAX_AREA_READINGS
 

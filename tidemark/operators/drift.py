@@ -6,145 +6,95 @@ chosen afresh each step; zero velocity when there is none) and moves
 ``v * 3600 / 111000`` degrees north and ``u * 3600 / (111000 cos(lat))``
 degrees east, using the latitude before the step.
 
-Steps are sequential within a forecast but independent across forecasts.
-Forecasts are grouped by start day (split further by a hash of the request
-when one day holds many), and each group is co-grouped with only the
-observations its steps can reach: from 35 minutes before its first start
-to 35 minutes after its last step.  A group's forecasts then advance
-together in NumPy.  The largest group's span is measured first; when it
-exceeds ``MAX_GROUP_FIELD_ROWS`` (dense grids), all forecasts instead
-advance together one hour per distributed pass (:func:`drift_steps_joined`).
+Steps are sequential within a forecast but independent across forecasts.  All
+forecasts advance together through spans of a few hours.  Those in the same
+span meet in groups, each with the readings of these hours alone, sorted so
+that a step looks only at what lies around its position.  The denser the grid,
+the shorter the span, so a group's readings fit in memory at any density.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.currents import direction, haversine_nm, speed
 from tidemark.functions.rounding import shortest_decimal, with_rounded
+from tidemark.functions.spans import within_span
 from tidemark.operators import drift_kernel
-from tidemark.operators.drift_kernel import (_HOUR_US, _WINDOW_US, METRES_PER_DEGREE, SAMPLE_MINUTES,
-                                             step_group)
+from tidemark.operators.drift_kernel import HOUR_US, WINDOW_US, step_group
 from tidemark.operators.fields import box_corner
-from tidemark.operators.nearest import explode_hours, finest_tier, nearest, tier_rank, tier_times
+from tidemark.operators.nearest import tier_name, tier_rank
 from tidemark.operators.requests import with_drift_check
-from tidemark.schema import MAX_DRIFT_HOURS, TIERS
 from tidemark.session import cut_lineage
 
 # Executors get the kernel by value, so they need not have this package.
 cloudpickle.register_pickle_by_value(drift_kernel)
 
-STEP_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("hour", T.IntegerType()),
-    T.StructField("time_us", T.LongType()),
-    T.StructField("lat", T.DoubleType()),
-    T.StructField("lon", T.DoubleType()),
-    T.StructField("u", T.DoubleType()),
-    T.StructField("v", T.DoubleType()),
-    T.StructField("res_rank", T.IntegerType()),
-    T.StructField("no_data", T.BooleanType()),
-])
-
-# Forecasts per group before a start day is split into several groups.
-SEEDS_PER_GROUP = 64
-
-# Largest observation span (rows) one group may step through in memory.
-# Beyond it, all forecasts advance together as one distributed join per hour.
-MAX_GROUP_FIELD_ROWS = 4_000_000
+STEP_SCHEMA = ("request_id long, hour int, start_us long, hours int, lat double, lon double, u double, v double, "
+               "res_rank int, no_data boolean, more boolean")
+
+# Forecasts per group; a span with more is split into several groups.
+SEEDS_PER_GROUP = 256
+
+# Readings a group may hold (about 60 bytes each), and the longest span in hours.
+MAX_GROUP_ROWS = 4_000_000
+MAX_SPAN_HOURS = 48
+
+
+def span_hours(obs: DataFrame) -> int:
+    """Hours that all forecasts advance at once: as many as a group can hold of
+    the busiest hour, and one at least."""
+    busiest = obs.groupBy(F.date_trunc("hour", "time")).count().agg(F.max("count")).first()[0] or 1
+    return max(1, min(MAX_SPAN_HOURS, MAX_GROUP_ROWS // busiest))
+
 
 def drift_steps(seeds: DataFrame, obs: DataFrame) -> DataFrame:
     """Unrounded trajectory rows for ``seeds`` (``request_id, lat, lon,
     time_utc, hours``): ``request_id, hour, time, lat, lon, u, v,
     resolution, no_data``."""
-    s = seeds.select("request_id", "lat", "lon", F.unix_micros("time_utc").alias("t_us"), "hours",
-                     F.date_trunc("day", "time_utc").alias("_day"))
-    per_day = Window.partitionBy("_day")
-    s = s.withColumn("_n", F.count(F.lit(1)).over(per_day))
-    s = s.withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.ceil(F.col("_n") / SEEDS_PER_GROUP))
-                     .cast("int")).drop("_n")
-    # The observation span each group needs.
-    spans = s.groupBy(F.col("_day").alias("_gday"), F.col("_salt").alias("_gsalt")).agg(
-        (F.min("t_us") - _WINDOW_US).alias("_from"),
-        (F.max(F.col("t_us") + (F.col("hours") - 1) * _HOUR_US) + _WINDOW_US).alias("_to"))
-    reach = (1 + MAX_DRIFT_HOURS // 24 + 1)
-    o = obs.select(F.unix_micros("time").alias("time_us"), tier_rank("resolution").alias("res_rank"),
-                   F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"),
-                   F.col("u").alias("u32"), F.col("v").alias("v32"),
-                   shortest_decimal("u").alias("u"), shortest_decimal("v").alias("v"),
-                   F.date_trunc("day", "time").alias("_oday"))
-    # A row can serve groups that started up to ``reach`` days earlier.
-    o = o.withColumn("_day", F.explode(F.sequence(F.col("_oday") - F.expr(f"INTERVAL {reach} DAYS"),
-                                                  F.col("_oday") + F.expr("INTERVAL 1 DAYS"),
-                                                  F.expr("INTERVAL 1 DAYS"))))
-    field = (o.join(spans, o["_day"] == spans["_gday"])
-             .where(F.col("time_us").between(F.col("_from"), F.col("_to")))
-             .drop("_oday", "_from", "_to", "_day"))
-    # Upper bound of each group's field from whole-day row counts: one small
-    # aggregation instead of building the replicated field twice.
-    per_day = obs.groupBy(F.date_trunc("day", "time").alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = spans.select("_gday", "_gsalt", F.explode(F.sequence(
-        F.date_trunc("day", F.timestamp_micros("_from")), F.date_trunc("day", F.timestamp_micros("_to")),
-        F.expr("INTERVAL 1 DAYS"))).alias("_d"))
-    largest = (bounds.join(per_day, "_d").groupBy("_gday", "_gsalt").agg(F.sum("_n").alias("_rows"))
-               .agg(F.max("_rows")).first()[0] or 0)
-    if largest > MAX_GROUP_FIELD_ROWS:
-        return drift_steps_joined(seeds, obs)
-    steps = (s.groupBy("_day", "_salt").cogroup(field.groupBy("_gday", "_gsalt"))
-             .applyInPandas(step_group, STEP_SCHEMA))
-    return steps.select("request_id", "hour", F.timestamp_micros("time_us").alias("time"), "lat", "lon",
-                        "u", "v", F.get(F.array(*[F.lit(t) for t in TIERS]), F.col("res_rank"))
-                        .alias("resolution"), "no_data")
-
-
-def drift_steps_joined(seeds: DataFrame, obs: DataFrame) -> DataFrame:
-    """Unrounded trajectory rows, advancing every forecast one hour per pass.
-
-    Each pass samples all still-running forecasts at once (finest tier with
-    data in the window, then the nearest reading of that tier) with the same
-    distributed search as the point lookups, moves them, and writes the new
-    state before the next pass, so no group ever holds more than one hour of
-    one forecast.  Same rows as the grouped kernel.
-    """
-    state = seeds.select("request_id", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
-                         F.col("time_utc").alias("_t0"), "hours")
-    rows = [state.select("request_id", F.lit(0).alias("hour"), F.col("_t0").alias("time"),
-                         F.col("_lat").alias("lat"), F.col("_lon").alias("lon"),
-                         F.lit(None).cast("double").alias("u"), F.lit(None).cast("double").alias("v"),
-                         F.lit(None).cast("string").alias("resolution"), F.lit(False).alias("no_data"))]
-    state = cut_lineage(state, "drift-state")
-    horizon = state.agg(F.max("hours")).first()[0] or 0
-    half = F.expr(f"INTERVAL {SAMPLE_MINUTES} MINUTES")
-    for h in range(horizon):
-        live = state.where(F.col("hours") > h).withColumn(
-            "t", F.col("_t0") + F.make_dt_interval(F.lit(0), F.lit(h)))
-        q = live.select("request_id", F.col("_lat").alias("_qlat"), F.col("_lon").alias("_qlon"), "t",
-                        (F.col("t") - half).alias("lo"), (F.col("t") + half).alias("hi"))
-        chosen = finest_tier(explode_hours(q), tier_times(obs), ["request_id"]).select("request_id", "resolution")
-        best = nearest(q.join(chosen, "request_id"), obs, ["request_id"], target="t").select(
-            "request_id", F.col("resolution").alias("_res"), shortest_decimal("u").alias("_u"),
-            shortest_decimal("v").alias("_v"))
-        moved = live.join(best, "request_id", "left").withColumns({
-            "_su": F.coalesce(F.col("_u"), F.lit(0.0)), "_sv": F.coalesce(F.col("_v"), F.lit(0.0))})
-        moved = moved.withColumns({
-            "_nlat": F.col("_lat") + F.col("_sv") * 3600 / F.lit(METRES_PER_DEGREE),
-            "_nlon": F.col("_lon") + F.col("_su") * 3600
-            / (F.lit(METRES_PER_DEGREE) * F.cos(F.radians(F.col("_lat"))))})
-        moved = cut_lineage(moved, "drift-step")
-        rows.append(moved.select("request_id", F.lit(h + 1).alias("hour"),
-                                 (F.col("t") + F.expr("INTERVAL 1 HOUR")).alias("time"),
-                                 F.col("_nlat").alias("lat"), F.col("_nlon").alias("lon"),
-                                 F.col("_su").alias("u"), F.col("_sv").alias("v"),
-                                 F.col("_res").alias("resolution"), F.col("_res").isNull().alias("no_data")))
-        state = moved.select("request_id", F.col("_nlat").alias("_lat"), F.col("_nlon").alias("_lon"),
-                             "_t0", "hours")
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    live = cut_lineage(seeds.select(
+        "request_id", F.lit(0).alias("hour"), F.unix_micros("time_utc").alias("start_us"), F.col("hours").cast("int").alias("hours"),
+        F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"), F.lit(None).cast("double").alias("u"),
+        F.lit(None).cast("double").alias("v"), F.lit(None).cast("int").alias("res_rank"), F.lit(False).alias("no_data"),
+        F.lit(True).alias("more")), "drift-seeds")
+    whole = live.select(F.timestamp_micros(F.col("start_us") - WINDOW_US).alias("lo"),
+                        F.timestamp_micros(F.col("start_us") + F.col("hours") * HOUR_US + WINDOW_US).alias("hi"))
+    span_us = span_hours(within_span(obs, whole)) * HOUR_US
+    passes = [live]
+    while not live.isEmpty():
+        passes.append(cut_lineage(_advance(live, obs, span_us), "drift-steps"))
+        live = passes[-1].where("more")
+    return reduce(DataFrame.unionByName, passes).select(
+        "request_id", "hour", F.timestamp_micros(F.col("start_us") + F.col("hour") * HOUR_US).alias("time"),
+        "lat", "lon", "u", "v", tier_name("res_rank").alias("resolution"), "no_data")
+
+
+def _advance(live: DataFrame, obs: DataFrame, span_us: int) -> DataFrame:
+    """Steps of all live forecasts to the end of the span that each is in."""
+    def span_of(us: Column) -> Column:
+        return F.floor(us / span_us)
+
+    now = F.col("start_us") + F.col("hour") * HOUR_US
+    live = live.withColumn("span", span_of(now)).withColumn("until_us", (F.col("span") + 1) * span_us)
+    groups = live.groupBy("span").agg(F.ceil(F.count("*") / SEEDS_PER_GROUP).cast("int").alias("groups"))
+    seeds = (live.join(F.broadcast(groups), "span")    # one row per span
+             .withColumn("part", F.pmod(F.xxhash64("request_id"), F.col("groups")).cast("int")).drop("groups"))
+    hours = live.select(F.timestamp_micros(now - WINDOW_US).alias("lo"), F.timestamp_micros(F.least(
+        F.col("until_us"), F.col("start_us") + F.col("hours") * HOUR_US) + WINDOW_US).alias("hi"))
+    time = F.unix_micros("time")
+    field = (within_span(obs, hours)
+             .select(time.alias("time_us"), tier_rank("resolution").alias("res_rank"),
+                     F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"),
+                     F.col("u").alias("u32"), F.col("v").alias("v32"), shortest_decimal("u").alias("u"),
+                     shortest_decimal("v").alias("v"),
+                     F.explode(F.sequence(span_of(time - WINDOW_US), span_of(time + WINDOW_US))).alias("span"))
+             .join(F.broadcast(groups), "span")
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups"))
+    return seeds.groupBy("span", "part").cogroup(field.groupBy("span", "part")).applyInPandas(step_group, STEP_SCHEMA)
 
 
 def drift_forecast(requests: DataFrame, obs: DataFrame) -> DataFrame:

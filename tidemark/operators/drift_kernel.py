@@ -1,4 +1,4 @@
-"""The per-group stepping kernel of the drift forecast (NumPy only).
+"""The stepping kernel of the drift forecast (NumPy only).
 
 Kept free of Spark imports so that executors can run it from a pickled copy.
 """
@@ -16,11 +16,13 @@ SAMPLE_MINUTES = 35
 # Metres per degree of latitude used by the step.
 METRES_PER_DEGREE = 111_000.0
 
-STEP_COLUMNS = ["request_id", "hour", "time_us", "lat", "lon", "u", "v", "res_rank", "no_data"]
+STEP_COLUMNS = ["request_id", "hour", "start_us", "hours", "lat", "lon", "u", "v", "res_rank", "no_data", "more"]
+HOUR_US = 3_600_000_000
+WINDOW_US = SAMPLE_MINUTES * 60_000_000
+
+# Readings first compared on each side of a position's latitude.
+FIRST_BAND = 32
 
-_US = 1_000_000
-_HOUR_US = 3600 * _US
-_WINDOW_US = SAMPLE_MINUTES * 60 * _US
 
 def _cos(angle: float) -> float:
     """Cosine that is NaN for infinite angles, as in Spark, so that an infinite
@@ -28,43 +30,72 @@ def _cos(angle: float) -> float:
     return math.cos(angle) if math.isfinite(angle) else math.nan
 
 
-def _sample(field: dict, lat: float, lon: float, t_us: int):
-    """(u, v, rank) of the nearest reading of the finest tier in the window
-    around ``t_us``, or None."""
-    times = field["time"]
-    lo = np.searchsorted(times, t_us - _WINDOW_US, side="left")
-    hi = np.searchsorted(times, t_us + _WINDOW_US, side="right")
-    if lo >= hi:
-        return None
-    rank = field["rank"][lo:hi]
-    best = rank.min()
-    idx = np.nonzero(rank == best)[0] + lo
-    dlon = field["lon"][idx] - lon
-    dlat = field["lat"][idx] - lat
-    d2 = dlon * dlon + dlat * dlat
-    gap = np.abs(times[idx] - t_us)
-    order = np.lexsort((field["v32"][idx], field["u32"][idx], field["lon"][idx], field["lat"][idx],
-                        times[idx], gap, d2))
-    k = idx[order[0]]
-    return float(field["u"][k]), float(field["v"][k]), int(best)
+class Snapshots:
+    """Readings of some hours, found by instant, then tier, then latitude."""
+
+    def __init__(self, field: pd.DataFrame) -> None:
+        columns = {"time_us": np.int64, "res_rank": np.int64, "lat": np.float64, "lon": np.float64,
+                   "u32": np.float32, "v32": np.float32, "u": np.float64, "v": np.float64}
+        time, rank, lat = (field[c].to_numpy(columns[c]) for c in ("time_us", "res_rank", "lat"))
+        order = np.lexsort((lat, rank, time))
+        self.field = {c: field[c].to_numpy(kind)[order] for c, kind in columns.items()}
+        time, rank = self.field["time_us"], self.field["res_rank"]
+        first = np.flatnonzero(np.append(True, (time[1:] != time[:-1]) | (rank[1:] != rank[:-1]))[:len(time)])
+        self.first, self.last = first, np.append(first[1:], len(time))
+        self.time, self.rank = time[first], rank[first]
+
+    def closest(self, snapshot: int, lat: float, lon: float) -> np.ndarray:
+        """The nearest readings of one snapshot (several if equally far).
+
+        Only a band of latitudes around the position is compared.  It grows
+        until everything outside is farther than the best inside.
+        """
+        start, end = int(self.first[snapshot]), int(self.last[snapshot])
+        lats, lons = self.field["lat"], self.field["lon"]
+        at, band = start + int(np.searchsorted(lats[start:end], lat)), FIRST_BAND
+        while True:
+            low, high = max(start, at - band), min(end, at + band)
+            dlat, dlon = lats[low:high] - lat, lons[low:high] - lon
+            d2 = dlon * dlon + dlat * dlat
+            best = d2.min()
+            below = lat - lats[low - 1] if low > start else math.inf
+            above = lats[high] - lat if high < end else math.inf
+            if min(below, above) ** 2 > best or (low == start and high == end):
+                return low + np.flatnonzero(~(d2 > best))
+            band *= 4
+
+    def sample(self, lat: float, lon: float, t_us: int) -> tuple[float, float, int] | None:
+        """``(u, v, rank)`` of the nearest reading of the finest tier in the
+        window around ``t_us``, or None.  Ties go to the smaller time gap, then
+        the earlier time and the smaller lat, lon, u and v."""
+        low = np.searchsorted(self.time, t_us - WINDOW_US, side="left")
+        high = np.searchsorted(self.time, t_us + WINDOW_US, side="right")
+        if low >= high:
+            return None
+        best = self.rank[low:high].min()
+        rows = np.concatenate([self.closest(i, lat, lon) for i in range(low, high) if self.rank[i] == best])
+        if len(rows) > 1:
+            f = {c: x[rows] for c, x in self.field.items()}
+            dlat, dlon = f["lat"] - lat, f["lon"] - lon
+            rows = rows[np.lexsort((f["v32"], f["u32"], f["lon"], f["lat"], f["time_us"],
+                                    np.abs(f["time_us"] - t_us), dlon * dlon + dlat * dlat))]
+        return float(self.field["u"][rows[0]]), float(self.field["v"][rows[0]]), int(best)
 
 
 def step_group(seeds: pd.DataFrame, field: pd.DataFrame) -> pd.DataFrame:
-    """Advance every forecast of one group; one row per forecast hour."""
-    field = field.sort_values("time_us", kind="mergesort")
-    f = {"time": field["time_us"].to_numpy(np.int64), "rank": field["res_rank"].to_numpy(np.int64),
-         "lat": field["lat"].to_numpy(np.float64), "lon": field["lon"].to_numpy(np.float64),
-         "u32": field["u32"].to_numpy(np.float32), "v32": field["v32"].to_numpy(np.float32),
-         "u": field["u"].to_numpy(np.float64), "v": field["v"].to_numpy(np.float64)}
-    out = []
+    """Advance every forecast of one group to the end of its span
+    (``until_us``) or of its own horizon; one row per new forecast hour.
+    ``more`` marks the rows from which the next span goes on."""
+    snapshots, out = Snapshots(field), []
     for s in seeds.itertuples(index=False):
-        lat, lon, t0 = float(s.lat), float(s.lon), int(s.t_us)
-        out.append((s.request_id, 0, t0, lat, lon, None, None, None, False))
-        for h in range(int(s.hours)):
-            hit = _sample(f, lat, lon, t0 + h * _HOUR_US)
+        lat, lon, hour, start, hours = float(s.lat), float(s.lon), int(s.hour), int(s.start_us), int(s.hours)
+        while hour < hours and start + hour * HOUR_US < s.until_us:
+            hit = snapshots.sample(lat, lon, start + hour * HOUR_US)
             u, v, rank = hit if hit is not None else (0.0, 0.0, None)
             lat_before = lat
             lat += (v * 3600) / METRES_PER_DEGREE
             lon += (u * 3600) / (METRES_PER_DEGREE * _cos(math.radians(lat_before)))
-            out.append((s.request_id, h + 1, t0 + (h + 1) * _HOUR_US, lat, lon, u, v, rank, hit is None))
+            hour += 1
+            more = hour < hours and start + hour * HOUR_US >= s.until_us
+            out.append((s.request_id, hour, start, hours, lat, lon, u, v, rank, hit is None, more))
     return pd.DataFrame(out, columns=STEP_COLUMNS)

@@ -106,7 +106,7 @@ def merge_candidates(valid: DataFrame, archive: DataFrame) -> DataFrame:
     4-byte floats, the least u then least v winning within the batch, and
     none whose key is already stored (the stored row wins).  Only the part
     of the archive inside the batch's time span is read."""
-    from tidemark.operators.nearest import within_span
+    from tidemark.functions.spans import within_span
 
     archive = within_span(archive, valid, "time", "time")
     rows = _as_stored(valid).select(*KEY, "u", "v")
@@ -135,7 +135,7 @@ def revised_observations(valid: DataFrame, archive: DataFrame) -> DataFrame:
     """Landed readings whose stored counterpart (same tier, time and cell)
     holds a different (u, v): one row per landed line and distinct stored
     pair that differs."""
-    from tidemark.operators.nearest import within_span
+    from tidemark.functions.spans import within_span
 
     archive = within_span(archive, valid, "time", "time")
     landed = _as_stored(valid).select("file_name", "line_no", *KEY, F.col("u").alias("landed_u"),

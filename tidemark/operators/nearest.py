@@ -32,7 +32,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timetext import instant_range
 from tidemark.schema import TIERS
 
 # Cell sides, in degrees, of the search pyramid.
@@ -82,23 +81,6 @@ def explode_hours(queries: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFra
     return valid.withColumn("_hour", F.explode(_hours(lo, hi)))
 
 
-def within_span(obs: DataFrame, queries: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
-    """``obs`` limited to the overall time span of the queries' windows.
-
-    The span is two scalars, so the filter reaches the Parquet scan: a
-    partitioned archive prunes its date folders and time-sorted files skip
-    row groups.  Lookups over a few days then never read the rest of a
-    multi-year archive.
-    """
-    span = instant_range(queries, lo, hi)
-    if span is None:
-        return obs.where(F.lit(False))
-    cond = F.col("time").between(*span)
-    if "obs_date" in obs.columns:
-        cond = cond & F.col("obs_date").between(*map(F.to_date, span))
-    return obs.where(cond)
-
-
 def tier_times(obs: DataFrame) -> DataFrame:
     """Distinct ``(resolution, res_rank, time)`` pairs with their hour bucket:
     the archive's availability, far smaller than the archive itself."""
