@@ -9,7 +9,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tidemark.llm.alignment import align_tokens, tokenizer_pair, weigh_links
-from tidemark.llm.byte_pairs import PIECES, PairTransducer, decode_tokens, encode_texts, read_ranks, read_vocabulary
+from tidemark.llm.byte_pairs import (PIECES, PairTransducer, decode_tokens, encode_texts, read_ranks, read_vocabulary,
+                                     streamed_text)
 from tidemark.llm.queries import vocabulary
 
 TEXTS = [None, "", " ", "a", "It's 12345 o'clock,  isn't it?\n\n\tYes", "naïve café — 你好，世界", "🙂🙃 x",
@@ -37,7 +38,7 @@ def test_transducer_equals_the_library(ranks):
 def test_forgetting_changes_nothing(ranks, monkeypatch):
     monkeypatch.setattr("tidemark.llm.byte_pairs.MOST_REMEMBERED", 50)
     small, whole = PairTransducer(read_ranks(ranks)), "".join(x or "" for x in _texts())
-    assert "".join(small.decode(small.encode(whole))) == whole
+    assert "".join(streamed_text(small.tokens, small.encode(whole))) == whole
     monkeypatch.undo()
     assert small.encode(whole) == PairTransducer(read_ranks(ranks)).encode(whole)
 
@@ -46,8 +47,8 @@ def test_decoder_joins_cut_characters(ranks, monkeypatch):
     monkeypatch.setattr("tidemark.llm.byte_pairs.DECODED_AT_ONCE", 1)
     machine = PairTransducer(read_ranks(ranks))
     single = [machine.ranks[bytes([x])] for x in "é🙂z".encode()]
-    assert list(machine.decode(single)) == ["", "é", "", "", "", "🙂", "z", ""]
-    assert "".join(machine.decode([single[0], single[-1], 10**6])) == "�z�"
+    assert list(streamed_text(machine.tokens, single)) == ["", "é", "", "", "", "🙂", "z", ""]
+    assert "".join(streamed_text(machine.tokens, [single[0], single[-1], 10**6])) == "�z�"
 
 
 def test_round_trip_of_a_table(spark, ranks):

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.currents import direction, haversine_nm, speed
-from tidemark.functions.rounding import shortest_decimal, with_rounded
+from tidemark.functions.rounding import with_rounded
 from tidemark.functions.spans import within_span
 from tidemark.operators import drift_kernel
 from tidemark.operators.drift_kernel import HOUR_US, WINDOW_US, step_group
@@ -40,9 +40,9 @@ STEP_SCHEMA = ("request_id long, hour int, start_us long, hours int, lat double,
 # Forecasts per group; a span with more is split into several groups.
 SEEDS_PER_GROUP = 256
 
-# Readings a group may hold (about 60 bytes each), and the longest span in hours.
+# Readings a group may hold (about 40 bytes each), and the longest span in hours.
 MAX_GROUP_ROWS = 4_000_000
-MAX_SPAN_HOURS = 48
+MAX_SPAN_HOURS = 144
 
 
 def span_hours(obs: DataFrame) -> int:
@@ -89,8 +89,7 @@ def _advance(live: DataFrame, obs: DataFrame, span_us: int) -> DataFrame:
     field = (within_span(obs, hours)
              .select(time.alias("time_us"), tier_rank("resolution").alias("res_rank"),
                      F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"),
-                     F.col("u").alias("u32"), F.col("v").alias("v32"), shortest_decimal("u").alias("u"),
-                     shortest_decimal("v").alias("v"),
+                     "u", "v",
                      F.explode(F.sequence(span_of(time - WINDOW_US), span_of(time + WINDOW_US))).alias("span"))
              .join(F.broadcast(groups), "span")
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups"))

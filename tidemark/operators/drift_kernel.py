@@ -35,7 +35,7 @@ class Snapshots:
 
     def __init__(self, field: pd.DataFrame) -> None:
         columns = {"time_us": np.int64, "res_rank": np.int64, "lat": np.float64, "lon": np.float64,
-                   "u32": np.float32, "v32": np.float32, "u": np.float64, "v": np.float64}
+                   "u": np.float32, "v": np.float32}
         time, rank, lat = (field[c].to_numpy(columns[c]) for c in ("time_us", "res_rank", "lat"))
         order = np.lexsort((lat, rank, time))
         self.field = {c: field[c].to_numpy(kind)[order] for c, kind in columns.items()}
@@ -77,9 +77,11 @@ class Snapshots:
         if len(rows) > 1:
             f = {c: x[rows] for c, x in self.field.items()}
             dlat, dlon = f["lat"] - lat, f["lon"] - lon
-            rows = rows[np.lexsort((f["v32"], f["u32"], f["lon"], f["lat"], f["time_us"],
+            rows = rows[np.lexsort((f["v"], f["u"], f["lon"], f["lat"], f["time_us"],
                                     np.abs(f["time_us"] - t_us), dlon * dlon + dlat * dlat))]
-        return float(self.field["u"][rows[0]]), float(self.field["v"][rows[0]]), int(best)
+        # Stored floats count as their shortest decimal, as in published readings.
+        u, v = (float(str(self.field[c][rows[0]])) for c in ("u", "v"))
+        return u, v, int(best)
 
 
 def step_group(seeds: pd.DataFrame, field: pd.DataFrame) -> pd.DataFrame:
