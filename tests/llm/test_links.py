@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tidemark.llm import runs
+from tidemark.llm import ngram_join, runs
 from tidemark.llm.components import connected_components
 from tidemark.llm.embeddings import link_embeddings
 from tidemark.llm.ngram_join import link_by_ngrams, part_keys
@@ -49,6 +49,7 @@ def _texts():
 
 def test_ngram_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(runs, "BLOCK_ROWS", 5)   # groups spread over blocks
+    monkeypatch.setattr(ngram_join, "FIRST_PARTNERS", 1)   # most sets have to ask again
     rows = _texts()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     for words, percent in ((4, 85), (2, 60)):
@@ -95,3 +96,14 @@ def test_similar_sets_of_unlike_sizes_meet():
             large = np.sort(random.integers(0, 2 ** 64, size, np.uint64))
             small = np.sort(random.permutation(large)[:-(-size * percent // 100)])
             assert len(np.intersect1d(part_keys(large, percent), part_keys(small, percent)))
+
+
+def test_a_set_gets_its_closest_partners():
+    left, right, apart = np.array([0, 0, 0, 1, 3]), np.array([1, 2, 3, 2, 4]), np.array([5, 1, 3, 9, 0])
+    everyone = np.ones(5, bool)
+    kept, more = ngram_join.closest_partners(left, right, apart, everyone, 1)
+    assert kept.tolist() == [0, 1, 4] and more.tolist() == [0, 1, 2, 3]
+    kept, more = ngram_join.closest_partners(left, right, apart, everyone, 3)
+    assert kept.tolist() == [0, 1, 2, 3, 4] and not len(more)
+    kept, more = ngram_join.closest_partners(left, right, apart, np.arange(5) == 1, 1)
+    assert kept.tolist() == [0] and more.tolist() == [1]

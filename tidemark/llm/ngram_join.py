@@ -13,16 +13,18 @@ parts.  This misses no pair, and common passages alone do not bring documents
 together.
 
 Copies and near copies come in groups of any size.  Equal sets are merged at
-the start; then each set is verified against its closest meeting partner.  Of the
-sets that this leaves in different components, the closest pair of each two
-components is verified first, and all pairs that still lie apart after that.  A
-link inside a component would not change the result.
+the start; then each set is verified against its closest meeting partner.  Sets
+that this leaves in different components ask for a few of their closest partners
+in other components; a set with more of them asks again for many more, until none
+is left.  So a group of copies brings about links in proportion to its size, and
+still no pair is lost.  A link inside a component would not change the result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.runs import blocks_of_pairs, bounds, by_group, small_enough, whole_groups
-from tidemark.llm.tokens import mix, shingle_sets, slices, text_bytes
+from tidemark.llm.tokens import mix, ranges, shingle_sets, slices, text_bytes
 from tidemark.session import cut_lineage
 
 MOST_GROUPS = 1024  # coordinates of a count vector, but for sets of over 64 times as many
 LEAF = 32           # points in a leaf of the tree
 CLASS_RATIO = 1.5   # growth of the size classes
+FIRST_PARTNERS = 2  # closest partners that a set asks for at first
+MORE_PARTNERS = 16  # growth of that number each time
 
 
 def size_classes(size: int, percent: int) -> list[tuple[int, int, int]]:
@@ -204,37 +208,60 @@ def may_be_similar(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFr
     return both.mapInArrow(compare, "a long, b long")
 
 
-def open_pairs(met: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
+def closest_partners(left: np.ndarray, right: np.ndarray, apart: np.ndarray, asking: np.ndarray,
+                     partners: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the pairs are among the ``partners`` closest of an asking end,
+    and which ends have more than that."""
+    ends, pair = np.concatenate([left, right]), np.tile(np.arange(len(left)), 2)
+    wanted = asking[ends]
+    ends, pair = ends[wanted], pair[wanted]
+    order = np.lexsort((pair, apart[pair], ends))
+    ends, pair = ends[order], pair[order]
+    place = ranges(np.diff(bounds(ends))) if len(ends) else ends
+    return np.unique(pair[place < partners]), np.unique(ends[place >= partners])
+
+
+def open_pairs(met: DataFrame, vectors: DataFrame, percent: int, partners: int) -> DataFrame:
     """Pairs of sets that meet, lie in different components and may be similar
-    by their counts.  ``met``: key, id, component; ``vectors``: id, size, counts.
+    by their counts: for each asking set, its closest ``partners`` under a key.
+    ``met``: key, id, component, asks; ``vectors``: id, size, counts.
+
+    Returns (a, b, part_a, part_b, apart, more): the sets, their components,
+    the least number of shingles in which they differ, and 0.  A set that has
+    further partners is named once, as ``a`` alone, with 1."""
+    names = ["a", "b", "part_a", "part_b", "apart", "more"]
 
-    Returns (a, b, part_a, part_b, apart): the sets, their components, and the
-    least number of shingles in which they differ."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in whole_groups(batches, "group_id"):
             group, ids, part, sizes, own, low, high = (
                 chunk.column(c).to_numpy() for c in
                 ("group_id", "id", "component", "size", "own_block", "left_block", "right_block"))
+            asks = chunk.column("asks").to_numpy()
             data, offsets = text_bytes(chunk.column("counts").cast(pa.large_binary()).combine_chunks())
             edge = bounds(group)
             found = []
             for a, b in zip(edge[:-1], edge[1:]):
-                if (part[a:b] == part[a]).all():
+                if (part[a:b] == part[a]).all() or not asks[a:b].any():
                     continue
                 i, j, shared = tree_pairs(as_points(data, offsets[a:b + 1]), sizes[a:b], percent)
                 i, j = i + a, j + a
                 open_ = (part[i] != part[j]) & ((low[i] == high[i]) | (own[i] != own[j]))
                 i, j, shared = i[open_], j[open_], shared[open_]
+                apart = sizes[i] + sizes[j] - 2 * shared
+                kept, more = closest_partners(i, j, apart, asks, partners)
+                i, j, apart = i[kept], j[kept], apart[kept]
                 i, j = np.where(ids[i] < ids[j], i, j), np.where(ids[i] < ids[j], j, i)
-                found.append(np.stack([ids[i], ids[j], part[i], part[j], sizes[i] + sizes[j] - 2 * shared]))
-            pairs = np.unique(np.concatenate([np.zeros((5, 0), np.int64), *found], axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), names=["a", "b", "part_a", "part_b", "apart"])
+                none = np.zeros(len(more), np.int64)
+                found += [np.stack([ids[i], ids[j], part[i], part[j], apart, np.zeros(len(i), np.int64)]),
+                          np.stack([ids[more], none, none, none, none, none + 1])]
+            pairs = np.unique(np.concatenate([np.zeros((6, 0), np.int64), *found], axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), names=names)
 
     # Vectors join last, so that they are shuffled once for each meeting.
     # A pair can meet at different widths, which bound its difference differently.
     dealt = blocks_of_pairs(met, "key", "id").drop("key").join(vectors, "id")
-    return (by_group(dealt).mapInArrow(search, "a long, b long, part_a long, part_b long, apart long")
-            .groupBy("a", "b", "part_a", "part_b").agg(F.max("apart").alias("apart")))
+    return (by_group(dealt).mapInArrow(search, ", ".join(f"{c} long" for c in names))
+            .groupBy("a", "b", "part_a", "part_b", "more").agg(F.max("apart").alias("apart")))
 
 
 def verified(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -258,6 +285,43 @@ def verified(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -
     return both.mapInArrow(compare, "a long, b long")
 
 
+def _remaining_links(met: DataFrame, near: DataFrame, vectors: DataFrame, documents: DataFrame,
+                     words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the components ``near`` (id, component_id) of
+    sets that meet (key, id), until no similar pair lies in two of them."""
+    partners, asking, tried, links = FIRST_PARTNERS, None, None, []
+    while True:
+        placed = (met.select("key", "id").join(near, "id", "left")
+                  .select("key", "id", F.coalesce("component_id", "id").alias("component")))
+        placed = (placed.withColumn("asks", F.lit(True)) if asking is None else
+                  placed.join(asking.withColumn("asks", F.lit(True)), "id", "left").fillna(False, ["asks"]))
+        mixed = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                           F.max("asks").alias("asked")).where("least < most AND asked").select("key"))
+        found = cut_lineage(open_pairs(placed.join(mixed, "key"), vectors, percent, partners), "open-pairs")
+        asking = found.where("more = 1").select(F.col("a").alias("id")).distinct()
+        pairs = found.where("more = 0").drop("more")
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        # The closest pair of two components likely joins them and settles the rest.
+        best = (pairs.groupBy(F.least("part_a", "part_b"), F.greatest("part_a", "part_b"))
+                .agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b"))
+        links.append(cut_lineage(verified(best, documents, words, percent), "links"))
+        joined = cut_lineage(connected_components(
+            links[-1].join(pairs, ["a", "b"]).select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))), "joined")
+        rest = pairs
+        for side in ("a", "b"):
+            rest = (rest.join(joined.select(F.col("id").alias(f"part_{side}"), F.col("component_id").alias(f"now_{side}")),
+                              f"part_{side}", "left").withColumn(f"now_{side}", F.coalesce(f"now_{side}", f"part_{side}")))
+        rest = rest.where("now_a <> now_b").select("a", "b").join(best, ["a", "b"], "left_anti")
+        links.append(cut_lineage(verified(rest, documents, words, percent), "links"))
+        every = reduce(DataFrame.unionByName, links)
+        if asking.isEmpty():
+            return every
+        tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
+        ties = near.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(every)
+        near, partners = cut_lineage(connected_components(ties), "near"), partners * MORE_PARTNERS
+
+
 def link_by_ngrams(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by the similarity of their sets of ``words``-word shingles.
 
@@ -271,9 +335,11 @@ def link_by_ngrams(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     """
     described = cut_lineage(describe_sets(documents, words), "sets")
     usable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    merged = usable.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("id"))
-    copies = usable.select("doc_id", "n_shingles", "print").join(merged, ["n_shingles", "print"])
-    copies = cut_lineage(copies.select(F.col("doc_id").alias("a"), F.col("id").alias("b")).distinct(), "copies")
+    merged = usable.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    # Only repeated sets need to look up their first copy; a set of very many copies is not dealt by its content then.
+    repeated = small_enough(merged.where("copies > 1").drop("copies"))
+    copies = usable.select("doc_id", "n_shingles", "print").join(repeated, ["n_shingles", "print"], "left")
+    copies = cut_lineage(copies.select(F.col("doc_id").alias("a"), F.coalesce("id", "doc_id").alias("b")).distinct(), "copies")
     distinct = small_enough(copies.where("a = b").select(F.col("a").alias("doc_id")))
     vectors = (usable.join(distinct, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "counts"))
@@ -284,23 +350,7 @@ def link_by_ngrams(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     links = cut_lineage(verified(may_be_similar(closest, vectors, percent), documents, words, percent), "links")
     near = cut_lineage(connected_components(links), "near")
 
-    placed = (met.select("key", "id").join(near, "id", "left")
-              .select("key", "id", F.coalesce("component_id", "id").alias("component")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least < most").select("key"))
-    pairs = cut_lineage(open_pairs(placed.join(mixed, "key"), vectors, percent), "open-pairs")
-    # The closest pair of two components likely joins them and settles the rest.
-    best = (pairs.groupBy(F.least("part_a", "part_b"), F.greatest("part_a", "part_b"))
-            .agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b"))
-    more = cut_lineage(verified(best, documents, words, percent), "links")
-    joined = cut_lineage(connected_components(
-        more.join(pairs, ["a", "b"]).select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))), "joined")
-    for side in ("a", "b"):
-        pairs = (pairs.join(joined.select(F.col("id").alias(f"part_{side}"), F.col("component_id").alias(f"now_{side}")),
-                            f"part_{side}", "left")
-                 .withColumn(f"now_{side}", F.coalesce(f"now_{side}", f"part_{side}")))
-    last = pairs.where("now_a <> now_b").select("a", "b").join(best, ["a", "b"], "left_anti")
-    last = verified(last, documents, words, percent)
-    groups = connected_components(links.unionByName(more).unionByName(last).unionByName(copies))
+    links = links.unionByName(_remaining_links(met, near, vectors, documents, words, percent))
+    groups = connected_components(links.unionByName(copies))
     return (described.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
