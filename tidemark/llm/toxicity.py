@@ -22,6 +22,8 @@ from tidemark.llm.tokens import NOT_LETTER, Words, mix, ranges, slices, split_wo
 
 ORDERS = (4, 5, 6)      # bytes per n-gram; a word's edges count as one byte each
 FEATURE_BITS = 18       # size of the hashed weight table
+LEAST_LIFT = 4          # toxic documents for each clean one with the same toxic feature
+LEAST_INSULT = 3        # bytes; shorter words are no insults, whatever they stand beside
 CHAIN_WORDS = 64        # words tagged jointly; longer texts are several chains
 SCORE_COLUMNS = "toxicity double, toxic_spans array<struct<start: int, end: int>>"
 
@@ -109,34 +111,43 @@ def marginals(evidence: np.ndarray, mask: np.ndarray, moves: np.ndarray) -> tupl
 def toxic_marks(features: list[np.ndarray], begins: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Label words of toxic documents, given labels of whole documents only.
 
-    Repeatedly takes the n-gram that best separates the toxic documents not
-    yet explained from the clean ones (likelihood ratio, with a bar that
-    grows with the number of n-grams tried), and marks the words that hold it.
+    Marks the words that hold a feature which separates toxic documents from
+    clean ones (likelihood ratio, with a bar that grows with the number of
+    features tried).  Then repeatedly takes the feature that best explains the
+    toxic documents still without a mark.
     """
-    edges = np.append(begins, len(features[0]))
+    edges, sums = np.append(begins, len(features[0])), [np.add.reduceat(f, begins, dtype=np.uint64) for f in features[:2]]
+    # A word is known by the sum of its n-grams, and is a feature here too.
+    whole = (mix((sums[0] << np.uint64(32)) + sums[1]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
     seen = []
     for row in range(len(toxic)):
-        own = np.sort(np.concatenate([f[edges[first[row]]:edges[first[row + 1]]] for f in features]))
+        own = np.sort(np.concatenate([*(f[edges[first[row]]:edges[first[row + 1]]] for f in features),
+                                      whole[first[row]:first[row + 1]]]))
         seen.append(own[np.flatnonzero(np.diff(own, prepend=-1))])
     row, feature = np.repeat(np.arange(len(toxic)), [len(x) for x in seen]), np.concatenate(seen)
     row, feature = row[feature > 0], feature[feature > 0]
     size = 1 << FEATURE_BITS
-    clean = np.bincount(feature[~toxic[row]], minlength=size)
-    open_, marked = toxic.copy(), np.zeros(size, bool)
+    clean, every = (np.bincount(feature[x[row]], minlength=size) for x in (~toxic, toxic))
+    bar = np.log(max(2, np.count_nonzero(every >= 3)))
+
+    def gain(hits: np.ndarray, documents: int) -> np.ndarray:
+        share, both = documents / (documents + (~toxic).sum()), np.maximum(hits + clean, 1)
+        found = hits * np.log(np.maximum(hits, 1) / both / share) + clean * np.log(np.maximum(clean, 1) / both / (1 - share))
+        return np.where(hits >= LEAST_LIFT * clean, found, 0)
+
+    marked, open_ = gain(every, toxic.sum()) > bar, toxic.copy()
+    open_[row[marked[feature]]] = False
     while open_.any():
-        hits = np.bincount(feature[open_[row]], minlength=size)
-        share, both = open_.sum() / (open_.sum() + (~toxic).sum()), np.maximum(hits + clean, 1)
-        gain = hits * np.log(np.maximum(hits, 1) / both / share) + clean * np.log(np.maximum(clean, 1) / both / (1 - share))
-        gain = np.where(hits >= 9 * clean, gain, 0)
-        best = int(gain.argmax())
-        if gain[best] < np.log(size) + 3:
+        gains = gain(np.bincount(feature[open_[row]], minlength=size), open_.sum())
+        best = int(gains.argmax())
+        if gains[best] <= bar:
             break
         marked[best] = True
         open_[row[feature == best]] = False
-    words = np.zeros(len(begins), bool)
+    words = marked[whole]
     for f in features:
         words |= np.logical_or.reduceat(marked[f], begins)
-    return words & np.repeat(toxic, np.diff(first))
+    return words & np.repeat(toxic, np.diff(first)) & (np.diff(edges) > LEAST_INSULT)
 
 
 def fit_chain_tagger(texts: Sequence[str], toxic: Sequence[int], passes: int = 30, most_chains: int = 3000) -> TaggerModel:
