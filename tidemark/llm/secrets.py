@@ -19,13 +19,15 @@ LEAST_VALUE = 6
 # An access key id has 20 characters or more, a hexadecimal secret 24 or more.
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-# Weak parts: an unlabelled token, a login and an endpoint.
+# Weak parts: an unlabelled token, a login and an endpoint.  Groups of varying length repeat
+# possessively, as others would take a stack frame each time.
 TOKEN = r"[A-Za-z0-9+/]{32,}"
-LOGIN = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
+LOGIN = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})++"
 ENDPOINT = r"""https?://[^\s"'<>]+|\b\d{1,3}(?:\.\d{1,3}){3}\b"""
 
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "token", "login", "endpoint")
+BLOCK = 256   # spans gathered before they join the rest, as every append copies its array
 SPANS = "array<struct<start: int, kind: int, end: int>>"
 
 
@@ -39,12 +41,15 @@ def spans(text: Column, pattern: str, kind: str, wanted=lambda match: F.lit(True
         start = state["at"] + F.length(part["gap"])
         end = start + F.length(part["match"])
         span = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when((end > start) & wanted(part["match"]), F.concat(state["found"], span))
-                        .otherwise(state["found"]).alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(
-        F.array().cast(SPANS))
+        hit, full = (end > start) & wanted(part["match"]), F.size(state["last"]) >= BLOCK
+        return F.struct(end.alias("at"),
+                        F.when(hit & full, F.concat(state["blocks"], F.array(state["last"]))).otherwise(state["blocks"]).alias("blocks"),
+                        F.when(~hit, state["last"]).when(full, span).otherwise(F.concat(state["last"], span)).alias("last"))
+
+    none = F.array().cast(SPANS)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"), none.alias("last"))
+    return F.when(text.rlike(pattern), F.aggregate(
+        parts, start, step, lambda s: F.concat(F.flatten(s["blocks"]), s["last"]))).otherwise(none)
 
 
 def written(found: Column) -> Column:
