@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import cut_lineage
 
+END = "\u0003"              # stands behind the path and behind the URL
 CONTEXT = 3                 # characters before the one that is predicted
 PRIOR = 2.0                 # weight of the shorter context, in characters
 BROADCAST_GRAMS = 500_000
@@ -41,6 +42,13 @@ def _rest(url: Column) -> Column:
     return F.when(at > 0, F.substr(url, at + 3)).otherwise("")
 
 
+def address_of(url: Column) -> Column:
+    """The whole URL after ``://`` with its host made small.  The end of the
+    path is marked, so that it looks the same with and without a query."""
+    tail = F.regexp_extract(_rest(url), "(?s)^[^?#]*(.*)", 1)
+    return F.concat(host_of(url), path_of(url), F.when(tail == "", "").otherwise(F.concat(F.lit(END), tail)))
+
+
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """(rule, verdict) of the longest rule for the host or a parent domain
     whose path begins the URL's path; null if none fits."""
@@ -53,7 +61,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def _grams(address: Column) -> Column:
     """Each character with the ``CONTEXT`` characters before it."""
     pad = F.array_repeat(F.lit("\u0002"), CONTEXT)
-    letters = F.concat(pad, F.filter(F.split(address, ""), lambda c: c != ""), F.array(F.lit("\u0003")))
+    letters = F.concat(pad, F.filter(F.split(address, ""), lambda c: c != ""), F.array(F.lit(END)))
     return F.transform(F.sequence(F.lit(1), F.size(letters) - CONTEXT),
                        lambda i: F.concat(*(F.element_at(letters, (i + k).cast("int")) for k in range(CONTEXT + 1))))
 
@@ -86,17 +94,17 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Returns a row per input row: page_id, host, path, ``rule`` (null if none
     fits), ``verdict`` ("allow" or "block") and ``score`` (log-likelihood
-    difference per character less the threshold; blocked below 0).  Null URLs
+    difference per character less the threshold; blocked below 0).  Rules look
+    at host and path, the models at all that follows the scheme.  Null URLs
     and those without ``://`` have an empty host and path and are judged as
     empty.  Unless rules both allow and block some URLs there is nothing to
     compare, and URLs without a rule are allowed.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    rows = pages.select("page_id", host.alias("host"), path.alias("path"))
+    rows = pages.select("page_id", host.alias("host"), path.alias("path"), address_of(F.col("url")).alias("url"))
     rows = rows.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).select(
-        "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("given"))
-    address = F.concat("host", "path")
-    known = cut_lineage(rows.groupBy(address.alias("address")).agg(
+        "page_id", "host", "path", "url", F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("given"))
+    known = cut_lineage(rows.groupBy(F.col("url").alias("address")).agg(
         *(F.sum(F.when(F.col("given") == v, 1).otherwise(0)).alias(v) for v in ("allow", "block"))), "addresses")
     # Addresses are short but make many grams: deal them out by number.
     tasks = known.count() // ADDRESSES_PER_TASK + 1
@@ -115,6 +123,6 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     else:
         a, b = c["allow_spread"] + 1e-9, c["block_spread"] + 1e-9
         cut = (c["allow_mean"] * b + c["block_mean"] * a) / (a + b)
-    judged = rows.join(scores.select("address", (F.col("ratio") - F.lit(cut)).alias("score")), address == F.col("address"))
+    judged = rows.join(scores.select("address", (F.col("ratio") - F.lit(cut)).alias("score")), F.col("url") == F.col("address"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce(
         "given", F.when(F.col("score") < 0, "block").otherwise("allow")).alias("verdict"), "score")
