@@ -12,6 +12,7 @@ from tidemark.llm.decontaminate import find_leaks, remove_leaked, tile
 from tidemark.llm.language import build_parser, fit_language_parser, identify_language
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.quality import classify_quality
+from tidemark.llm.queries import URL_RULES
 from tidemark.llm.secrets import scan_secrets, written
 from tidemark.llm.sharding import assign_shards, numbered, pack
 from tidemark.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
@@ -192,3 +193,32 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, data_dir):
         assert kept.columns == docs.columns
     placed = corpus_pipeline.STAGES[-1][1](spark, kept, folder)
     assert placed.where("shard BETWEEN 0 AND 15").count() == kept.count() > 0
+
+
+def test_short_and_unspaced_items_are_found(spark):
+    """Made-up items shorter than a seed, and one in a script without spaces."""
+    items = spark.createDataFrame([(1, "name four moons"), (2, "今日は天気がいいですね"), (3, "the"), (4, "")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Please name: four moons!"), (2, "four moons name the"), (3, "昨日、今日は天気がいいですね。"),
+                                  (4, "今日は雨です"), (5, None)], "doc_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, items).collect()} == {(1, 1), (3, 2)}
+    assert {r["doc_id"] for r in remove_leaked(docs, items).collect()} == {2, 4, 5}
+
+
+def test_secrets_of_very_long_texts(spark):
+    """Texts that the test builds: none may exhaust the stack or take quadratic time."""
+    texts = ["x@a" + ".b" * 500_000, "7" * 1_000_000, "." * 1_000_000, "http://a.example/x " * 50_000,
+             "AKIA" + "A" * 16 + " " + "token=abcdef1 " * 30_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(5)
+    got = {r["doc_id"]: r for r in scan_secrets(rows).select("doc_id", "n_assign", "n_access", "n_hex", "base").collect()}
+    assert [(got[i]["n_assign"], got[i]["n_access"], got[i]["n_hex"]) for i in range(5)] == [
+        (0, 0, 0), (0, 0, 1), (0, 0, 0), (0, 0, 0), (30_000, 1, 0)]
+    assert [s["start"] for s in got[4]["base"] if s["kind"] == 0] == [21 + 14 * i for i in range(30_000)]
+
+
+def test_urls_differ_by_their_query(spark):
+    """Made-up addresses that only their query tells apart."""
+    urls = [f"https://a.org/fr/{i}?view=article" for i in range(40)] + [f"https://b.net/{i}?aff=casino" for i in range(40)]
+    urls += ["https://c.io/5?view=article", "https://c.io/5?aff=casino"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r["page_id"]: r["verdict"] for r in filter_urls(pages, URL_RULES).collect()}
+    assert (got[80], got[81]) == ("allow", "block")

@@ -25,9 +25,11 @@ from pyspark.sql import types as T
 from tidemark.llm.tokens import ranges, shingles, slices, split_words
 
 BLOCK_WORDS = 2_000_000   # words of the items that are broadcast at once
+LEAST_WORDS = 3           # shorter items are everyday phrases and are not searched
 
 # Words are runs of ASCII letters, digits and multi-byte characters, so that
-# punctuation added to or lost from a passage does not hide it.
+# punctuation added to or lost from a passage does not hide it.  Characters of
+# scripts without spaces are words of their own.
 SEPARATOR = np.ones(256, dtype=bool)
 SEPARATOR[48:58] = SEPARATOR[65:91] = SEPARATOR[97:123] = SEPARATOR[128:] = False
 
@@ -39,6 +41,7 @@ class Items(NamedTuple):
     place: np.ndarray     # first word of each seed within its item
     length: np.ndarray    # words of each item
     ids: pa.Array         # item ids
+    words: int            # words of a seed
 
 
 class Leak(NamedTuple):
@@ -48,15 +51,17 @@ class Leak(NamedTuple):
     tiles: list[tuple[int, int, int]]   # first word in document, in item, words
 
 
-def seed_items(ids: pa.Array, texts: pa.Array, words: int) -> Items:
-    """Index the seeds of the items; items of fewer words have none."""
-    split = split_words(texts, SEPARATOR)
+def seed_items(ids: pa.Array, texts: pa.Array, words: int, whole: bool = False) -> Items:
+    """Index the seeds of the items that have ``words`` words or more; if
+    ``whole``, only of those that are one seed."""
+    split = split_words(texts, SEPARATOR, True)
     seeds, first, starts = shingles(split, words)
     length = np.diff(split.first)
     item = np.repeat(np.arange(len(length)), np.diff(first))
     order = np.argsort(seeds, kind="stable")
-    order = order[length[item[order]] >= words]
-    return Items(seeds[order], item[order], (starts - split.first[item])[order], length, ids)
+    size = length[item[order]]
+    order = order[size == words if whole else size >= words]
+    return Items(seeds[order], item[order], (starts - split.first[item])[order], length, ids, words)
 
 
 def tile(at: np.ndarray, place: np.ndarray, words: int) -> list[tuple[int, int, int]]:
@@ -94,10 +99,11 @@ def tile(at: np.ndarray, place: np.ndarray, words: int) -> list[tuple[int, int,
     return tiles
 
 
-def leaks(texts: pa.Array, items: Items, words: int, coverage: float) -> list[list[Leak]]:
+def leaks(texts: pa.Array, items: Items, coverage: float) -> list[list[Leak]]:
     """For each text, the items covered to at least ``coverage``."""
     found: list[list[Leak]] = [[] for _ in range(len(texts))]
-    split = split_words(texts, SEPARATOR)
+    split = split_words(texts, SEPARATOR, True)
+    words = items.words
     seeds, _, starts = shingles(split, words)
     low = np.searchsorted(items.seeds, seeds, "left")
     hit = np.flatnonzero(items.seeds[np.minimum(low, len(items.seeds) - 1)] == seeds)
@@ -125,7 +131,8 @@ def leaks(texts: pa.Array, items: Items, words: int, coverage: float) -> list[li
 
 
 def item_blocks(benchmark: DataFrame, words: int) -> Iterator[Items]:
-    """The items' seeds, in blocks of a bounded number of words."""
+    """The items' seeds, in blocks of a bounded number of words.  Items shorter
+    than a seed, of ``LEAST_WORDS`` words at least, come by their length."""
     usable = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text")
     # A word and its separator take two bytes at least.
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -133,9 +140,11 @@ def item_blocks(benchmark: DataFrame, words: int) -> Iterator[Items]:
     for block in range(blocks):
         part = usable.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         if part.num_rows:
-            items = seed_items(*(part.column(c).combine_chunks() for c in ("item_id", "text")), words)
-            if len(items.seeds):
-                yield items
+            columns = [part.column(c).combine_chunks() for c in ("item_id", "text")]
+            for width in range(min(LEAST_WORDS, words), words + 1):
+                items = seed_items(*columns, width, whole=width < words)
+                if len(items.seeds):
+                    yield items
 
 
 LEAK_COLUMNS = (
@@ -148,7 +157,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, words: int = 5, cover
     ``documents``: (doc_id, text); ``benchmark``: (item_id, text).  Returns
     doc_id, item_id, ``coverage`` (share of the item's words that tiles cover),
     the longest tile and all tiles.  Null and empty texts on either side match
-    nothing, nor do items of fewer than ``words`` words; repeated rows give
+    nothing, nor do items of one or two words; items of fewer than ``words``
+    words are found where all of them stand together.  Repeated rows give
     repeated rows.
     """
     schema = T.StructType([documents.schema["doc_id"], benchmark.schema["item_id"], *T.StructType.fromDDL(LEAK_COLUMNS)])
@@ -157,7 +167,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, words: int = 5, cover
     def search(items: Items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
-                found = [(i, x) for i, row in enumerate(leaks(batch.column("text"), items, words, coverage)) for x in row]
+                found = [(i, x) for i, row in enumerate(leaks(batch.column("text"), items, coverage)) for x in row]
                 if found:
                     tiles = [[dict(zip(("document_word", "item_word", "words"), t)) for t in x.tiles] for _, x in found]
                     yield pa.RecordBatch.from_arrays(
@@ -181,7 +191,7 @@ def remove_leaked(documents: DataFrame, benchmark: DataFrame, words: int = 5, co
     def keep(items: Items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
-                yield batch.filter(pa.array([not x for x in leaks(batch.column("text"), items, words, coverage)]))
+                yield batch.filter(pa.array([not x for x in leaks(batch.column("text"), items, coverage)]))
         return run
 
     for items in item_blocks(benchmark, words):

@@ -77,8 +77,16 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
             at = to
 
 
-def split_words(column: pa.Array, separator: np.ndarray) -> Words:
-    """Maximal runs of bytes that are no separators; none crosses rows."""
+def unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """First bytes of three-byte characters of scripts written without spaces:
+    Thai and Lao (U+0E00 to U+0EFF), and U+3000 to U+9FFF (kana and Han)."""
+    second = np.append(data[1:], 0)
+    return (data >= 0xE3) & (data <= 0xE9) | (data == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+
+
+def split_words(column: pa.Array, separator: np.ndarray, split_unspaced: bool = False) -> Words:
+    """Maximal runs of bytes that are no separators; none crosses rows.  With
+    ``split_unspaced``, characters of scripts without spaces are words."""
     data, offsets = text_bytes(column)
     data = LOWER[data]
     inside = ~separator[data]
@@ -90,9 +98,12 @@ def split_words(column: pa.Array, separator: np.ndarray) -> Words:
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     begins[edges] = inside[edges]
+    if split_unspaced and len(alone := np.flatnonzero(unspaced_characters(data))):
+        begins[alone] = True
+        after = alone[alone + 3 < len(data)] + 3
+        begins[after] = inside[after]
     lasts = inside.copy()
-    lasts[:-1] &= ~inside[1:]
-    lasts[edges - 1] = inside[edges - 1]
+    lasts[:-1] &= ~inside[1:] | begins[1:]
     start = np.flatnonzero(begins)
     return Words(data, start, np.flatnonzero(lasts) + 1, np.searchsorted(start, offsets))
 
