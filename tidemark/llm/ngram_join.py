@@ -37,9 +37,10 @@ from tidemark.llm.tokens import mix, ranges, shingle_sets, slices, text_bytes
 from tidemark.session import cut_lineage
 
 MOST_GROUPS = 1024  # coordinates of a count vector, but for sets of over 64 times as many
+FEW_GROUPS = 256    # up to here, a vector has four coordinates for each shingle
 LEAF = 32           # points in a leaf of the tree
 CLASS_RATIO = 1.5   # growth of the size classes
-FIRST_PARTNERS = 2  # closest partners that a set asks for at first
+FIRST_PARTNERS = 16 # closest partners that a set asks for at first
 MORE_PARTNERS = 16  # growth of that number each time
 
 
@@ -82,7 +83,7 @@ def count_vector(shingles: np.ndarray) -> bytes:
     unlike sets seldom fill the same groups, and short texts have short vectors.
     A group holds 64 shingles on average at most, so a byte is enough."""
     size = len(shingles)
-    groups = 1 << math.ceil(math.log2(max(8, min(size / 2, MOST_GROUPS), size / 64)))
+    groups = 1 << math.ceil(math.log2(max(8, min(4 * size, FEW_GROUPS), min(size / 2, MOST_GROUPS), size / 64)))
     return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint8).tobytes()
 
 
