@@ -29,7 +29,7 @@ from tidemark.llm.tokens import slices
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Transitions, pairs and pieces remembered; beyond that they are forgotten and worked out again.
-MOST_REMEMBERED = 400_000
+MOST_REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64   # characters of a remembered piece
 DECODED_AT_ONCE = 4096    # tokens per step of the streaming decoder
 
@@ -143,14 +143,17 @@ class PairTransducer:
             out += tokens
         return out
 
-    def decode(self, tokens: Iterable[int]) -> Iterator[str]:
-        """Text of a token stream, chunk by chunk.  A character cut by the end
-        of a chunk waits for its other bytes; bytes that are no UTF-8 become
-        U+FFFD, and so do unknown tokens."""
-        utf8, tokens = codecs.getincrementaldecoder("utf-8")("replace"), iter(tokens)
-        while some := list(islice(tokens, DECODED_AT_ONCE)):
-            yield utf8.decode(b"".join([self.tokens.get(x, b"\xff") for x in some]))
-        yield utf8.decode(b"", True)
+
+def streamed_text(table: dict[int, bytes], tokens: Iterable[int]) -> Iterator[str]:
+    """Text of a token stream, chunk by chunk, by a table of the tokens' bytes.
+
+    A character cut by the end of a chunk waits for its other bytes.  Bytes
+    that are no UTF-8 become U+FFFD, and so do unknown tokens.
+    """
+    utf8, tokens = codecs.getincrementaldecoder("utf-8")("replace"), iter(tokens)
+    while some := list(islice(tokens, DECODED_AT_ONCE)):
+        yield utf8.decode(b"".join([table.get(x, b"\xff") for x in some]))
+    yield utf8.decode(b"", True)
 
 
 @lru_cache(maxsize=2)
@@ -160,6 +163,12 @@ def transducer(lines: bytes) -> PairTransducer:
     return PairTransducer(read_ranks(lines))
 
 
+@lru_cache(maxsize=2)
+def token_bytes(lines: bytes) -> dict[int, bytes]:
+    """The bytes of every token; all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(lines).items()}
+
+
 def read_vocabulary(path: str) -> bytes:
     """A vocabulary file; some hundred thousand lines at most, so it travels with the tasks."""
     with open(path, "rb") as file:
@@ -204,12 +213,12 @@ def decode_tokens(rows: DataFrame, vocabulary: bytes, tokens: str = "token_ids",
     schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField(text, T.StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = transducer(vocabulary)
+        table = token_bytes(vocabulary)
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1)
                 ids = row.column(tokens)[0].values
-                found = "".join(machine.decode([] if ids is None else ids.to_numpy(zero_copy_only=False).tolist()))
+                found = "".join(streamed_text(table, [] if ids is None else ids.to_numpy(zero_copy_only=False).tolist()))
                 yield pa.RecordBatch.from_arrays([*(row.column(c) for c in kept), pa.array([found])], names=[*kept, text])
 
     return rows.mapInArrow(decode, schema)
