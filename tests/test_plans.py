@@ -33,3 +33,11 @@ def test_archive_scan_prunes_partitions(spark, data_dir):
     partition = re.search(r"PartitionFilters: \[(.*?)\]", plan).group(1)
     assert "resolution" in partition and "obs_date" in partition
     assert "GreaterThanOrEqual(time" in re.search(r"PushedFilters: \[(.*?)\]", plan).group(1)
+
+
+def test_boxes_are_cut_to_their_first_rows_before_the_shuffle(spark, data_dir):
+    """The top rows of a box are taken in every task, then once more."""
+    df = lookups.area_lookup(spark, f"{data_dir}/sf0.001")
+    steps = re.findall(r"(WindowGroupLimit|Exchange hashpartitioning\(request_id)", _plan(df))
+    assert steps.count("WindowGroupLimit") == 2
+    assert steps[:3] == ["WindowGroupLimit", "Exchange hashpartitioning(request_id", "WindowGroupLimit"]

@@ -48,7 +48,7 @@ def test_dedupe_and_range_scan(spark):
     path = fresh_dir(spark, "archive")
     archive.write_archive(spark.createDataFrame([("2km", T0 + timedelta(hours=h), 38.0, -123.0, u, 0.0)
                                                  for h, u in ((0, 0.5), (0, 0.25), (24, 1.0), (48, 2.0))], OBS), path)
-    assert sorted(r["u"] for r in archive.dedupe_archive(spark, path, fresh_dir(spark, "dedupe")).collect()) == [0.25, 1.0, 2.0]
+    assert sorted(r["u"] for r in archive.dedupe_archive(spark, path).collect()) == [0.25, 1.0, 2.0]
     day = timedelta(hours=24)
     assert sorted(r["u"] for r in archive.scan_archive(spark, path, T0, T0 + day, "2km").collect()) == [0.25, 1.0]
     assert archive.scan_archive(spark, path, T0, T0 + day, "1km").count() == 0

@@ -32,6 +32,8 @@ def _HOUR() -> Column:
 # snapshots are too large to scan whole for every box.
 TILE_DEG = 0.5
 
+PARTIAL_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def area_boxes(requests: DataFrame, pad_deg: float = 0.0) -> DataFrame:
     """Valid box requests as ``request_id, south, north, west, east, t,
@@ -93,7 +95,14 @@ def box_matches(boxes: DataFrame, obs: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def capped(matches: DataFrame, keys: Sequence[str], limit: int = MAX_AREA_READINGS) -> DataFrame:
-    """At most ``limit`` rows per key, the first by time, lat, lon, u, v."""
+    """At most ``limit`` rows per key, the first by time, lat, lon, u, v.
+
+    Every task keeps its own first ``limit`` rows of a key before the shuffle;
+    Spark does so only for limits up to a session setting.
+    """
+    spark = matches.sparkSession
+    if int(spark.conf.get(PARTIAL_LIMIT)) < limit:
+        spark.conf.set(PARTIAL_LIMIT, limit)
     w = Window.partitionBy(*keys).orderBy("time", "lat", "lon", "u", "v")
     return matches.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn")
 

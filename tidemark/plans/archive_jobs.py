@@ -58,13 +58,13 @@ def compress_old_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Apply each tier's compression policy as of the end of the span."""
     path = import_archive(spark, folder)
     (cat,) = _tables(spark, folder, "grid_catalog")
-    return archive.compress_old_partitions(spark, path, cat, LOAD_AS_OF, fresh_dir(spark, "compress"))
+    return archive.compress_old_partitions(spark, path, cat, LOAD_AS_OF)
 
 
 def dedupe_archive(spark: SparkSession, folder: str) -> DataFrame:
     """An imported archive rewritten with one row per tier, cell and hour."""
     path = import_archive(spark, folder)
-    return archive.dedupe_archive(spark, path, fresh_dir(spark, "dedupe"))
+    return archive.dedupe_archive(spark, path)
 
 
 def quarantine_lines(skipped: DataFrame, path: str) -> None:
@@ -78,12 +78,12 @@ def quarantine_lines(skipped: DataFrame, path: str) -> None:
 
 def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame, archive_path: str,
                       log_path: str, as_of: datetime, dataset: str | None = None,
-                      backfill_days: int = 90, dry_run: bool = False,
+                      backfill_days: int | None = None, dry_run: bool = False,
                       check_staleness: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """The hourly loader as one batch job over landed lines.
 
-    Parses and cleans the lines, keeps rows after each dataset's mark (or
-    within ``backfill_days`` of ``as_of`` for a dataset never loaded),
+    Parses and cleans the lines, keeps rows after each dataset's mark (for a
+    dataset never loaded all rows, or those within ``backfill_days`` of ``as_of``),
     appends the new rows to the archive, then upserts one log row per landed
     file with valid rows, and finally checks staleness (only when all
     datasets were loaded).  The archive is written before the log, and the
@@ -98,10 +98,11 @@ def run_hourly_ingest(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     log = read_log(spark, log_path)
     valid = ingest.valid_observations(ingest.parse_grid_lines(lines, cat))
     marks = status.high_water_marks(log, cat).join(F.broadcast(cat.select("dataset", "resolution")), "dataset")
-    start = F.lit(as_of - timedelta(days=backfill_days)).cast("timestamp")
+    wanted = (F.lit(True) if backfill_days is None
+              else F.col("time") >= F.lit(as_of - timedelta(days=backfill_days)).cast("timestamp"))
     fresh = (valid.join(F.broadcast(marks.select("resolution", F.col("last_time").alias("_mark"))),
                         "resolution", "left")
-             .where(F.when(F.col("_mark").isNull(), F.col("time") >= start)
+             .where(F.when(F.col("_mark").isNull(), wanted)
                     .otherwise(F.col("time") > F.col("_mark"))).drop("_mark"))
     fresh = cut_lineage(fresh, "ingest-fresh")
     batch = ingest.merge_candidates(fresh, archive.scan_archive_covering(spark, archive_path, fresh))
@@ -160,7 +161,5 @@ def apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
     valid = ingest.valid_observations(ingest.parse_grid_lines(lines, cat))
     path = import_archive(spark, folder)
     corrected = cut_lineage(revisions.apply_revisions(archive.scan_archive(spark, path), valid, lines), "corrected")
-    staged = fresh_dir(spark, "revised-archive")
-    archive.write_archive(corrected, staged)
-    archive.swap_in(spark, staged, path, f"{staged}.replaced")
+    archive.replace_days(corrected, path, archive.read_archive(spark, path))
     return corrected
