@@ -222,3 +222,25 @@ def test_urls_differ_by_their_query(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
     got = {r["page_id"]: r["verdict"] for r in filter_urls(pages, URL_RULES).collect()}
     assert (got[80], got[81]) == ("allow", "block")
+
+
+def test_shards_keep_to_their_capacity(spark):
+    sizes = [1 + i * 37 % 2900 for i in range(3000)]
+    docs = spark.createDataFrame([(i, f"{i} ".ljust(n, "x")) for i, n in enumerate(sizes)], "doc_id long, text string")
+    held = {}
+    for row in assign_shards(docs, capacity=30_000).collect():
+        held[row["shard"]] = held.get(row["shard"], 0) + len(row["text"]) + 1
+    assert max(held.values()) <= 30_000
+    assert len(held) <= 1.02 * sum(held.values()) / 30_000 + 1
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    docs = spark.createDataFrame([(i, "a b", f"text {i}", i, i, i, i, i) for i in range(50)],
+                                 "doc_id long, source string, text string, mix_source int, mix_times int, "
+                                 "pack_size int, document int, shard int")
+    mixed = mix_sources(docs)
+    assert mixed.columns == docs.columns
+    assert all(r["mix_source"] == r["mix_times"] == r["document"] == r["doc_id"] for r in mixed.collect())
+    packed = assign_shards(docs, shards=4).collect()
+    assert len(packed) == 50 and all(r["pack_size"] == r["document"] == r["doc_id"] for r in packed)
+    assert {r["shard"] for r in packed} == {0, 1, 2, 3}

@@ -67,7 +67,7 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     Needs doc_id, source and text; returns all columns, with a row per
     repetition.  A null source is a source of its own and is weighted by the
     key ``None``.  Rows with the same doc_id are repeated alike.  An empty
-    table stays empty.
+    table stays empty.  Further columns may have any name.
     """
     rates = source_rates(documents, weights, size)
     draws = F.greatest(F.ceil(F.col("rate") / MOST_PER_DRAW), F.lit(1)).cast("int")
@@ -77,13 +77,15 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
         tables = F.broadcast(tables)
 
     def drawn(total: Column, draw: Column) -> Column:
-        chance = _uniform(F.lit(seed), draw, F.col("doc_id"))
+        chance = _uniform(F.lit(seed), draw, F.col("document.doc_id"))
         return total + F.size(F.filter("mix_table", lambda p: p <= chance))
 
     times = F.aggregate(F.sequence(F.lit(1), F.col("mix_draws")), F.lit(0), drawn)
-    return (documents.join(tables, F.col("source").eqNullSafe(F.col("mix_source")))
+    # Nested, so that no column of the documents meets one of the helpers.
+    nested = documents.select(F.struct("*").alias("document"))
+    return (nested.join(tables, F.col("document.source").eqNullSafe(F.col("mix_source")))
             .withColumn("mix_times", times).where("mix_times > 0")
             .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_times"))))
-            .withColumn("mix_order", F.xxhash64(F.lit(seed), "mix_copy", "doc_id"))
-            .select(*documents.columns, "mix_order")
-            .repartition("mix_order").sortWithinPartitions("mix_order").drop("mix_order"))
+            .withColumn("mix_order", F.xxhash64(F.lit(seed), "mix_copy", "document.doc_id"))
+            .select("document", "mix_order")
+            .repartition("mix_order").sortWithinPartitions("mix_order").select("document.*"))

@@ -72,11 +72,15 @@ def assign_shards(documents: DataFrame, shards: int | None = 16, capacity: int |
     and as few shards as best fit decreasing needs are made.  A document weighs
     its UTF-8 bytes plus one; a null text weighs one and equals other nulls.
     A group that is larger than a whole shard cannot stay together: it is dealt
-    into pieces of an eighth of a shard.  An existing ``shard`` column is
-    replaced; an empty table stays empty.
+    into pieces of about an eighth of a shard by a hash.  Only such a piece can
+    overrun ``capacity``, where single documents take a large part of it.  An
+    existing ``shard`` column is replaced, further columns may have any name,
+    and an empty table stays empty.
     """
-    rows = documents.drop("shard").withColumns({
-        "pack_text": F.xxhash64("text"), "pack_size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1})
+    # Nested, so that no column of the documents meets one of the helpers.
+    rows = documents.select(
+        F.struct(*(c for c in documents.columns if c != "shard")).alias("document"), F.xxhash64("text").alias("pack_text"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("pack_size"))
     whole = ["pack_text", "pack_size"]
     groups = cut_lineage(rows.groupBy(*whole).agg(F.count("*").alias("copies")), "groups")
     weight = F.col("copies") * F.col("pack_size")
@@ -84,7 +88,7 @@ def assign_shards(documents: DataFrame, shards: int | None = 16, capacity: int |
     limit = capacity or -(-total // shards) or 1
     # At most total / limit groups are larger than a shard.
     large = groups.where(weight > limit).select(*whole, F.ceil(weight * 8 / limit).cast("int").alias("pack_pieces"))
-    piece = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.coalesce("pack_pieces", F.lit(1))).cast("int")
+    piece = F.pmod(F.xxhash64("document.doc_id", F.lit(3)), F.coalesce("pack_pieces", F.lit(1))).cast("int")
     rows = rows.join(F.broadcast(large), whole, "left").withColumn("pack_piece", piece).drop("pack_pieces")
     pieces = (rows.select(*whole, "pack_piece").join(F.broadcast(large), whole, "left_semi")
               .groupBy(*whole, "pack_piece").agg(F.count("*").alias("copies")))
@@ -94,11 +98,13 @@ def assign_shards(documents: DataFrame, shards: int | None = 16, capacity: int |
     units = cut_lineage(units.withColumn("pack_drop", drop).withColumn("pack_class", F.expr(
         "shiftleft(shiftright(pack_weight, pack_drop), pack_drop)")).drop("pack_drop"), "units")
 
-    sizes = units.groupBy("pack_class").agg(F.count("*"), F.sum("pack_weight")).collect()
+    # Units of a class count as its largest one where a capacity must hold.
+    volume = F.max("pack_weight") * F.count("*") if capacity else F.sum("pack_weight")
+    sizes = units.groupBy("pack_class").agg(F.count("*"), volume).collect()
     plan = documents.sparkSession.createDataFrame(
         pack([tuple(r) for r in sizes], None if capacity else shards, limit),
         "pack_class long, pack_from long, pack_to long, shard int")
     ranked = numbered(units, "pack_class", [*whole, "pack_piece"], "pack_rank")
     placed = (ranked.join(F.broadcast(plan), "pack_class").where("pack_rank >= pack_from AND pack_rank < pack_to")
               .select(*whole, "pack_piece", "shard"))
-    return rows.join(placed, [*whole, "pack_piece"]).select(*(c for c in documents.columns if c != "shard"), "shard")
+    return rows.join(placed, [*whole, "pack_piece"]).select("document.*", "shard")
