@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tidemark.llm.quality import classify_quality
 from tidemark.llm.queries import URL_RULES
 from tidemark.llm.secrets import scan_secrets, written
 from tidemark.llm.sharding import assign_shards, numbered, pack
-from tidemark.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from tidemark.llm.toxicity import drop_toxic, fit_toxicity_model, marginals, score_toxicity
 from tidemark.llm.urls import filter_urls
 
 RND = random.Random(11)
@@ -137,6 +138,21 @@ def test_toxic_texts_are_scored_located_and_dropped(spark):
     assert drop_toxic(docs, nothing).count() == 403
 
 
+def test_forward_backward_equals_all_taggings():
+    """Marginals and transitions of short chains, against every tagging."""
+    draws = np.random.default_rng(3)
+    for steps in range(1, 7):
+        evidence, moves = draws.normal(size=(steps, 1)), draws.normal(size=(2, 2))
+        taggings = list(product((0, 1), repeat=steps))
+        weights = np.exp([sum(evidence[t, 0] * tag for t, tag in enumerate(tags))
+                          + sum(moves[a, b] for a, b in zip(tags, tags[1:])) for tags in taggings])
+        chances = weights / weights.sum()
+        expected = np.array([[sum(p * sum(pair == (i, j) for pair in zip(tags, tags[1:]))
+                                  for p, tags in zip(chances, taggings)) for j in (0, 1)] for i in (0, 1)])
+        got, pairs = marginals(evidence, np.ones((steps, 1), bool), moves)
+        assert np.allclose(got[:, 0], chances @ np.array(taggings)) and np.allclose(pairs, expected)
+
+
 def test_insults_in_long_texts_are_learnt(spark):
     # "grobian" stands for an insult.
     rows = [(i, f"{_prose(1150)[:7000]} {'Grobian' if i % 2 else 'table'}") for i in range(120)]

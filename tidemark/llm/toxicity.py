@@ -1,7 +1,7 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Every word is tagged toxic or clean.  Its evidence comes from the hashed byte
-n-grams of the word; neighbouring tags influence each other.  Forward-backward
+Every word is tagged toxic or clean.  Its evidence comes from the hashed word
+and its byte n-grams; neighbouring tags influence each other.  Forward-backward
 gives each word's marginal probability.  A document's score is its highest
 marginal, and runs of likely toxic words are reported as offsets.
 """
@@ -33,9 +33,15 @@ class TaggerModel(NamedTuple):
     moves: np.ndarray
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """32-bit numbers whose high bits depend on all bits of the given ones."""
+    return (values ^ (values >> np.uint32(15))) * np.uint32(0x85EBCA6B)
+
+
 def word_features(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
-    """Per n-gram order, a feature number at every byte (0: none), and the
-    position at which each word's features begin."""
+    """Per n-gram order, a feature number at every byte (0: none), then the
+    same for whole words, at their first byte; and the position at which each
+    word's features begin."""
     lengths = words.end - words.start
     begins = np.cumsum(lengths + 1) - lengths - 1
     letters = np.zeros(int((lengths + 1).sum()) + max(ORDERS), np.uint8)
@@ -46,15 +52,19 @@ def word_features(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
     values, edge = table[letters], letters == 0
     crossed = edge[1:size + 1].copy()
     rolled = values[:size] * np.uint32(0x01000193) + values[1:size + 1]
+    # A word is known by its pairs of neighbouring bytes, edges included.
+    by_pairs = np.add.reduceat(scrambled(rolled), begins, dtype=np.uint32)
     found = []
     for order in range(3, max(ORDERS) + 1):
         rolled = rolled * np.uint32(0x01000193) + values[order - 1:size + order - 1]
         if order > 3:
             crossed |= edge[order - 2:size + order - 2]
         if order in ORDERS:
-            feature = ((rolled ^ (rolled >> np.uint32(15))) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - FEATURE_BITS)
+            feature = scrambled(rolled) >> np.uint32(32 - FEATURE_BITS)
             found.append(np.where(crossed, 0, feature).astype(np.int32))
-    return found, begins
+    whole = np.zeros(size, np.int32)
+    whole[begins] = scrambled(by_pairs) >> np.uint32(32 - FEATURE_BITS)
+    return [*found, whole], begins
 
 
 def word_evidence(words: Words, model: TaggerModel) -> np.ndarray:
@@ -109,9 +119,10 @@ def marginals(evidence: np.ndarray, mask: np.ndarray, moves: np.ndarray) -> tupl
 def toxic_marks(features: list[np.ndarray], begins: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Label words of toxic documents, given labels of whole documents only.
 
-    Repeatedly takes the n-gram that best separates the toxic documents not
-    yet explained from the clean ones (likelihood ratio, with a bar that
-    grows with the number of n-grams tried), and marks the words that hold it.
+    A feature qualifies if it separates all toxic documents from the clean
+    ones so well (likelihood ratio) that chance lets one feature in the whole
+    table do so.  Of these, the one that best explains the toxic documents not
+    yet explained is taken again and again; words that hold it are marked.
     """
     edges = np.append(begins, len(features[0]))
     seen = []
@@ -122,17 +133,24 @@ def toxic_marks(features: list[np.ndarray], begins: np.ndarray, first: np.ndarra
     row, feature = row[feature > 0], feature[feature > 0]
     size = 1 << FEATURE_BITS
     clean = np.bincount(feature[~toxic[row]], minlength=size)
-    open_, marked = toxic.copy(), np.zeros(size, bool)
-    while open_.any():
-        hits = np.bincount(feature[open_[row]], minlength=size)
-        share, both = open_.sum() / (open_.sum() + (~toxic).sum()), np.maximum(hits + clean, 1)
-        gain = hits * np.log(np.maximum(hits, 1) / both / share) + clean * np.log(np.maximum(clean, 1) / both / (1 - share))
-        gain = np.where(hits >= 9 * clean, gain, 0)
-        best = int(gain.argmax())
-        if gain[best] < np.log(size) + 3:
-            break
-        marked[best] = True
-        open_[row[feature == best]] = False
+
+    def separation(hits: np.ndarray, documents: int) -> np.ndarray:
+        share, both = documents / (documents + (~toxic).sum()), np.maximum(hits + clean, 1)
+        return hits * np.log(np.maximum(hits, 1) / both / share) + clean * np.log(np.maximum(clean, 1) / both / (1 - share))
+
+    marked = np.zeros(size, bool)
+    if toxic.any() and not toxic.all():
+        hits = np.bincount(feature[toxic[row]], minlength=size)
+        sure = (hits >= 9 * clean) & (separation(hits, toxic.sum()) >= np.log(size))
+        open_ = toxic.copy()
+        while open_.any():
+            hits = np.bincount(feature[open_[row]], minlength=size)
+            gain = np.where(sure & (hits > 0), np.maximum(separation(hits, open_.sum()), hits * 1e-3), 0)
+            best = int(gain.argmax())
+            if not gain[best]:
+                break
+            marked[best] = True
+            open_[row[feature == best]] = False
     words = np.zeros(len(begins), bool)
     for f in features:
         words |= np.logical_or.reduceat(marked[f], begins)
