@@ -96,3 +96,21 @@ def test_span_keeps_the_hour_that_daylight_saving_repeats(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_queries_never_pair_with_whole_snapshots(spark):
+    """Queries and observations meet in groups; a join would pair each query with its whole snapshot."""
+    rnd = random.Random(7)
+    got = N.nearest(_queries(spark, rnd, 50), _obs(spark, rnd, 50), ["qid"], target="t")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    search = plan[plan.index("FlatMapCoGroupsInArrow"):]
+    assert "SortMergeJoin" not in search and "LeftOuter" not in search
+
+
+def test_every_hour_has_its_own_answer(spark):
+    hours = [T0 + timedelta(hours=h) for h in (0, 1, 3, 30)]
+    obs = spark.createDataFrame([("2km", t, 38.0 + i / 8, -123.0, 0.5, 0.5) for t in hours for i in range(3)], OBS)
+    q = spark.createDataFrame([(1, 38.2, -123.0, T0 + timedelta(minutes=30), T0 + timedelta(hours=40), "2km")],
+                              "qid long, _qlat double, _qlon double, lo timestamp, hi timestamp, resolution string")
+    got = N.nearest(q, obs, ["qid"], hourly=True).collect()
+    assert sorted((r["time"], r["lat"]) for r in got) == [(t, 38.25) for t in hours[1:]]
