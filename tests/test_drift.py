@@ -101,3 +101,11 @@ def test_infinite_current_spoils_only_its_own_forecast(spark):
     assert {r["lat"] for r in rows if r["request_id"] == 2 and r["hour"]} == {37.80811}
     record = {r["request_id"]: r for r in drift.drift_records(req, drift.drift_forecast(req, obs)).collect()}
     assert [s["hour"] for s in record[0]["trajectory"]] == [0, 1, 2, 3, 4] and record[2]["warnings"] == []
+
+
+def test_only_readings_that_a_step_can_sample_take_part(spark):
+    """A coarse reading beside a finer one of the same instant is never sampled."""
+    t = [datetime(2025, 1, 1, h) for h in (0, 1)]
+    obs = spark.createDataFrame([("500m", t[0], 37.0, -122.0, 0.1, 0.1), ("2km", t[0], 38.0, -123.0, 0.2, 0.2),
+                                 ("2km", t[1], 38.0, -123.0, 0.3, 0.3), ("6km", t[1], 39.0, -124.0, 0.4, 0.4)], OBS)
+    assert {(r["time"], r["resolution"]) for r in drift.finest_readings(obs).collect()} == {(t[0], "500m"), (t[1], "2km")}

@@ -24,21 +24,23 @@ from pyspark.sql import functions as F
 from tidemark.functions.currents import direction, haversine_nm, speed
 from tidemark.functions.rounding import with_rounded
 from tidemark.functions.spans import within_span
-from tidemark.operators import drift_kernel
-from tidemark.operators.drift_kernel import HOUR_US, WINDOW_US, step_group
+from tidemark.operators import drift_kernel, reading_tree
+from tidemark.operators.drift_kernel import WINDOW_US, step_group
 from tidemark.operators.fields import box_corner
-from tidemark.operators.nearest import tier_name, tier_rank
+from tidemark.operators.nearest import tier_name, tier_rank, tier_times
+from tidemark.operators.reading_tree import HOUR_US
 from tidemark.operators.requests import with_drift_check
 from tidemark.session import cut_lineage
 
 # Executors get the kernel by value, so they need not have this package.
 cloudpickle.register_pickle_by_value(drift_kernel)
+cloudpickle.register_pickle_by_value(reading_tree)
 
 STEP_SCHEMA = ("request_id long, hour int, start_us long, hours int, lat double, lon double, u double, v double, "
                "res_rank int, no_data boolean, more boolean")
 
-# Forecasts per group; a span with more is split into several groups.
-SEEDS_PER_GROUP = 256
+# Forecasts per group; a span with more is split into several groups, each with all its readings.
+SEEDS_PER_GROUP = 50_000
 
 # Readings a group may hold (about 40 bytes each), and the longest span in hours.
 MAX_GROUP_ROWS = 4_000_000
@@ -52,6 +54,14 @@ def span_hours(obs: DataFrame) -> int:
     return max(1, min(MAX_SPAN_HOURS, MAX_GROUP_ROWS // busiest))
 
 
+def finest_readings(obs: DataFrame) -> DataFrame:
+    """Readings of the finest tier at their own instant.  A window that holds
+    any other reading holds these too, so no forecast ever samples the rest."""
+    finest = tier_times(obs).groupBy("time").agg(F.min("res_rank").alias("res_rank"))
+    finest = finest.select("time", tier_name("res_rank").alias("resolution"))
+    return obs.join(F.broadcast(finest), ["time", "resolution"], "left_semi")    # one row per instant
+
+
 def drift_steps(seeds: DataFrame, obs: DataFrame) -> DataFrame:
     """Unrounded trajectory rows for ``seeds`` (``request_id, lat, lon,
     time_utc, hours``): ``request_id, hour, time, lat, lon, u, v,
@@ -63,7 +73,8 @@ def drift_steps(seeds: DataFrame, obs: DataFrame) -> DataFrame:
         F.lit(True).alias("more")), "drift-seeds")
     whole = live.select(F.timestamp_micros(F.col("start_us") - WINDOW_US).alias("lo"),
                         F.timestamp_micros(F.col("start_us") + F.col("hours") * HOUR_US + WINDOW_US).alias("hi"))
-    span_us = span_hours(within_span(obs, whole)) * HOUR_US
+    obs = cut_lineage(finest_readings(within_span(obs, whole)), "drift-field")
+    span_us = span_hours(obs) * HOUR_US
     passes = [live]
     while not live.isEmpty():
         passes.append(cut_lineage(_advance(live, obs, span_us), "drift-steps"))

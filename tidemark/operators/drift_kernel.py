@@ -10,6 +10,8 @@ import math
 import numpy as np
 import pandas as pd
 
+from tidemark.operators.reading_tree import HOUR_US, ReadingTree
+
 # Half-width of the sampling window, in minutes.
 SAMPLE_MINUTES = 35
 
@@ -17,12 +19,8 @@ SAMPLE_MINUTES = 35
 METRES_PER_DEGREE = 111_000.0
 
 STEP_COLUMNS = ["request_id", "hour", "start_us", "hours", "lat", "lon", "u", "v", "res_rank", "no_data", "more"]
-HOUR_US = 3_600_000_000
 WINDOW_US = SAMPLE_MINUTES * 60_000_000
 
-# Readings first compared on each side of a position's latitude.
-FIRST_BAND = 32
-
 
 def _cos(angle: float) -> float:
     """Cosine that is NaN for infinite angles, as in Spark, so that an infinite
@@ -30,74 +28,43 @@ def _cos(angle: float) -> float:
     return math.cos(angle) if math.isfinite(angle) else math.nan
 
 
-class Snapshots:
-    """Readings of some hours, found by instant, then tier, then latitude."""
-
-    def __init__(self, field: pd.DataFrame) -> None:
-        columns = {"time_us": np.int64, "res_rank": np.int64, "lat": np.float64, "lon": np.float64,
-                   "u": np.float32, "v": np.float32}
-        time, rank, lat = (field[c].to_numpy(columns[c]) for c in ("time_us", "res_rank", "lat"))
-        order = np.lexsort((lat, rank, time))
-        self.field = {c: field[c].to_numpy(kind)[order] for c, kind in columns.items()}
-        time, rank = self.field["time_us"], self.field["res_rank"]
-        first = np.flatnonzero(np.append(True, (time[1:] != time[:-1]) | (rank[1:] != rank[:-1]))[:len(time)])
-        self.first, self.last = first, np.append(first[1:], len(time))
-        self.time, self.rank = time[first], rank[first]
-
-    def closest(self, snapshot: int, lat: float, lon: float) -> np.ndarray:
-        """The nearest readings of one snapshot (several if equally far).
-
-        Only a band of latitudes around the position is compared.  It grows
-        until everything outside is farther than the best inside.
-        """
-        start, end = int(self.first[snapshot]), int(self.last[snapshot])
-        lats, lons = self.field["lat"], self.field["lon"]
-        at, band = start + int(np.searchsorted(lats[start:end], lat)), FIRST_BAND
-        while True:
-            low, high = max(start, at - band), min(end, at + band)
-            dlat, dlon = lats[low:high] - lat, lons[low:high] - lon
-            d2 = dlon * dlon + dlat * dlat
-            best = d2.min()
-            below = lat - lats[low - 1] if low > start else math.inf
-            above = lats[high] - lat if high < end else math.inf
-            if min(below, above) ** 2 > best or (low == start and high == end):
-                return low + np.flatnonzero(~(d2 > best))
-            band *= 4
-
-    def sample(self, lat: float, lon: float, t_us: int) -> tuple[float, float, int] | None:
-        """``(u, v, rank)`` of the nearest reading of the finest tier in the
-        window around ``t_us``, or None.  Ties go to the smaller time gap, then
-        the earlier time and the smaller lat, lon, u and v."""
-        low = np.searchsorted(self.time, t_us - WINDOW_US, side="left")
-        high = np.searchsorted(self.time, t_us + WINDOW_US, side="right")
-        if low >= high:
-            return None
-        best = self.rank[low:high].min()
-        rows = np.concatenate([self.closest(i, lat, lon) for i in range(low, high) if self.rank[i] == best])
-        if len(rows) > 1:
-            f = {c: x[rows] for c, x in self.field.items()}
-            dlat, dlon = f["lat"] - lat, f["lon"] - lon
-            rows = rows[np.lexsort((f["v"], f["u"], f["lon"], f["lat"], f["time_us"],
-                                    np.abs(f["time_us"] - t_us), dlon * dlon + dlat * dlat))]
-        # Stored floats count as their shortest decimal, as in published readings.
-        u, v = (float(str(self.field[c][rows[0]])) for c in ("u", "v"))
-        return u, v, int(best)
+def _stored(x: np.ndarray) -> list[float]:
+    """Stored floats count as their shortest decimal, as in published readings."""
+    return [float(str(value)) for value in x]
 
 
 def step_group(seeds: pd.DataFrame, field: pd.DataFrame) -> pd.DataFrame:
     """Advance every forecast of one group to the end of its span
     (``until_us``) or of its own horizon; one row per new forecast hour.
-    ``more`` marks the rows from which the next span goes on."""
-    snapshots, out = Snapshots(field), []
-    for s in seeds.itertuples(index=False):
-        lat, lon, hour, start, hours = float(s.lat), float(s.lon), int(s.hour), int(s.start_us), int(s.hours)
-        while hour < hours and start + hour * HOUR_US < s.until_us:
-            hit = snapshots.sample(lat, lon, start + hour * HOUR_US)
-            u, v, rank = hit if hit is not None else (0.0, 0.0, None)
-            lat_before = lat
-            lat += (v * 3600) / METRES_PER_DEGREE
-            lon += (u * 3600) / (METRES_PER_DEGREE * _cos(math.radians(lat_before)))
-            hour += 1
-            more = hour < hours and start + hour * HOUR_US >= s.until_us
-            out.append((s.request_id, hour, start, hours, lat, lon, u, v, rank, hit is None, more))
-    return pd.DataFrame(out, columns=STEP_COLUMNS)
+    ``more`` marks the rows from which the next span goes on.
+
+    All forecasts take a step together.  The current is that of the nearest
+    reading of the finest tier in the window, with ties as in
+    :meth:`ReadingTree.nearest`.
+    """
+    kinds = {"time_us": np.int64, "lat": np.float64, "lon": np.float64, "u": np.float32, "v": np.float32}
+    trees = {int(rank): ReadingTree(*(rows[c].to_numpy(kind) for c, kind in kinds.items()))
+             for rank, rows in field.groupby("res_rank")}    # finest first
+    lat, lon = (seeds[c].to_numpy(np.float64).copy() for c in ("lat", "lon"))
+    hour, start, hours, until = (seeds[c].to_numpy(np.int64).copy() for c in ("hour", "start_us", "hours", "until_us"))
+    ids, out = seeds["request_id"].to_numpy(), []
+    live = np.flatnonzero((hour < hours) & (start + hour * HOUR_US < until))
+    while len(live):
+        now, left = start[live] + hour[live] * HOUR_US, np.arange(len(live))
+        u, v, rank = np.zeros(len(live)), np.zeros(len(live)), np.full(len(live), -1)
+        for tier, tree in trees.items():
+            hit = tree.has_data(now[left] - WINDOW_US, now[left] + WINDOW_US)
+            asked, left = left[hit], left[~hit]
+            query, row, _ = tree.nearest(lat[live[asked]], lon[live[asked]], now[asked] - WINDOW_US, now[asked] + WINDOW_US, now[asked])
+            u[asked[query]], v[asked[query]], rank[asked[query]] = _stored(tree.u[row]), _stored(tree.v[row]), tier
+        cosines = np.array([_cos(math.radians(x)) for x in lat[live]])
+        with np.errstate(all="ignore"):
+            lat[live] += (v * 3600) / METRES_PER_DEGREE
+            lon[live] += (u * 3600) / (METRES_PER_DEGREE * cosines)
+        hour[live] += 1
+        more = (hour[live] < hours[live]) & (start[live] + hour[live] * HOUR_US >= until[live])
+        out.append(pd.DataFrame(dict(zip(STEP_COLUMNS, (
+            ids[live], hour[live], start[live], hours[live], lat[live], lon[live], u, v,
+            pd.arrays.IntegerArray(rank, rank < 0), rank < 0, more)))))
+        live = live[(hour[live] < hours[live]) & (start[live] + hour[live] * HOUR_US < until[live])]
+    return pd.concat(out) if out else pd.DataFrame(columns=STEP_COLUMNS)
