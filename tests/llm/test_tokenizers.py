@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -43,6 +44,16 @@ def test_forgetting_changes_nothing(ranks, monkeypatch):
     assert small.encode(whole) == PairTransducer(read_ranks(ranks)).encode(whole)
 
 
+def test_rare_words_take_little_memory(ranks):
+    machine, rnd = PairTransducer(read_ranks(ranks)), random.Random(7)
+    text = " ".join("".join(rnd.choices("abcdefghijklmnop", k=12)) for _ in range(4000))
+    tracemalloc.start()
+    machine.encode(text)
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 10_000_000
+
+
 def test_decoder_joins_cut_characters(ranks, monkeypatch):
     monkeypatch.setattr("tidemark.llm.byte_pairs.DECODED_AT_ONCE", 1)
     machine = PairTransducer(read_ranks(ranks))

@@ -3,10 +3,10 @@
 A token sequence is the encoding of its bytes exactly when every two tokens
 next to each other stay apart if they are merged on their own.  A machine can
 therefore read a text byte by byte and keep the few places where the token
-under way may have begun, each with the tokens that would come before it.  What
-all of them agree on is emitted; no place lies further back than the longest
-token.  The sets of places are the states of a deterministic transducer, whose
-transitions are worked out when a text first needs them.
+under way may have begun.  At most one token can end at each byte, so the tokens
+follow from the last byte backwards; no place lies further back than the longest
+token.  The sets of places are not kept: texts hold so many different words that
+most sets never come again.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tidemark.llm.tokens import slices
 # Pieces of a text that are encoded separately: the usual split of byte-level vocabularies.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Transitions, pairs and pieces remembered; beyond that they are forgotten and worked out again.
+# Pairs and pieces remembered; beyond that they are forgotten and worked out again.
 MOST_REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64   # characters of a remembered piece
 DECODED_AT_ONCE = 4096    # tokens per step of the streaming decoder
@@ -39,21 +39,6 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines.splitlines()))}
 
 
-class State:
-    """Places ``(last token, tokens not yet emitted, bytes since)``, the
-    earliest first; the last one is here, with no bytes since.
-
-    ``rest`` are the tokens still due if the piece ends here; ``moves`` leads
-    from a byte to the next state and the tokens emitted on the way.
-    """
-    __slots__ = ("places", "rest", "moves")
-
-    def __init__(self, places: tuple[tuple[int, tuple[int, ...], bytes], ...]) -> None:
-        self.places = places
-        self.rest = places[-1][1]
-        self.moves: dict[int, tuple[State, tuple[int, ...]]] = {}
-
-
 class PairTransducer:
     """Encodes pieces of text by the merge ranks of a vocabulary that holds
     every single byte."""
@@ -62,8 +47,6 @@ class PairTransducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.unfinished = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.start = State(((-1, (), b""),))
-        self.states = {self.start.places: self.start}
         self.known: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
         self.split = regex.compile(PIECES).findall
@@ -92,40 +75,25 @@ class PairTransducer:
             found = self.known[last, token] = self.merge(b"".join(pair)) == pair
         return found
 
-    def move(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """Work out one transition and remember it."""
-        places, ending = [], None
-        for last, due, since in state.places:    # the earliest place first
-            since += bytes((byte,))
-            if since in self.unfinished:
-                places.append((last, due, since))
-            if ending is None and (token := self.ranks.get(since)) is not None and self.may_follow(last, token):
-                ending = (token, (*due, token), b"")    # one token alone can end here
-        places.append(ending)
-        agreed = 0
-        for tokens in zip(*(due for _, due, _ in places)):
-            if len(set(tokens)) > 1:
-                break
-            agreed += 1
-        emitted = places[0][1][:agreed]
-        left = tuple([(last, due[agreed:], since) for last, due, since in places])
-        if left not in self.states:
-            if len(self.states) >= MOST_REMEMBERED:
-                for old in self.states.values():
-                    old.moves.clear()
-                self.states = {self.start.places: self.start}
-            self.states[left] = State(left)
-        state.moves[byte] = self.states[left], emitted
-        return state.moves[byte]
-
     def encode_piece(self, piece: bytes) -> list[int]:
         """Tokens of one piece, in time linear in its length."""
-        state, out = self.start, []
-        for byte in piece:
-            state, emitted = state.moves.get(byte) or self.move(state, byte)
-            if emitted:
-                out += emitted
-        return [*out, *state.rest]
+        places, last, began = [0], [-1], [0]    # by byte: the token that ends there, and where it began
+        for end in range(1, len(piece) + 1):
+            open_, ending = [], None
+            for at in places:    # the earliest place first
+                since = piece[at:end]
+                if since in self.unfinished:
+                    open_.append(at)
+                if ending is None and (token := self.ranks.get(since)) is not None and self.may_follow(last[at], token):
+                    ending = token    # one token alone can end here
+                    began.append(at)
+            last.append(ending)
+            places = [*open_, end]
+        out, end = [], len(piece)
+        while end:
+            out.append(last[end])
+            end = began[end]
+        return out[::-1]
 
     def encode(self, text: str) -> list[int]:
         """Tokens of a whole text.  A piece that is itself a token stays whole."""
