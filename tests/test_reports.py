@@ -44,6 +44,14 @@ def test_cell_mean_and_daily_sketches(spark):
     assert (q["p50"], q["p90"], q["p99"]) == (50.0, 90.0, 99.0)
 
 
+def test_daily_coverage_counts_hours_in_one_aggregation(spark):
+    times = [T0, T0, T0 + timedelta(minutes=30), T0 + timedelta(hours=1), T0 + timedelta(hours=20, minutes=59), T0 + timedelta(hours=21)]
+    got = status.cell_coverage_daily(spark.createDataFrame([("2km", t, 38.0, -123.0, 0.0, 0.0) for t in times], OBS))
+    assert sorted(tuple(r) for r in got.collect()) == [("2km", 38.0, -123.0, date(2025, 12, 20), 3), ("2km", 38.0, -123.0, date(2025, 12, 21), 1)]
+    # A partial and a final step; counting distinct hours takes two more, with a row for each hour.
+    assert got._jdf.queryExecution().sparkPlan().toString().count("HashAggregate(") == 2
+
+
 def test_dedupe_and_range_scan(spark):
     path = fresh_dir(spark, "archive")
     archive.write_archive(spark.createDataFrame([("2km", T0 + timedelta(hours=h), 38.0, -123.0, u, 0.0)

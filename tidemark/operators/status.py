@@ -105,9 +105,11 @@ def hourly_row_counts(obs: DataFrame) -> DataFrame:
 
 
 def cell_coverage_daily(obs: DataFrame) -> DataFrame:
-    """Per cell and UTC day, the number of distinct hours with a reading."""
+    """Per cell and UTC day, the number of distinct hours with a reading.
+    They are marked as bits of one number, so a day takes one row, not one per hour."""
+    hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("time"))))
     return obs.groupBy("resolution", "lat", "lon", F.to_date("time").alias("day")).agg(
-        F.count_distinct(F.date_trunc("hour", "time")).alias("hours"))
+        F.coalesce(hours, F.lit(0)).cast("long").alias("hours"))
 
 
 def archive_gaps(obs: DataFrame) -> DataFrame:
