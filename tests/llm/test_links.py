@@ -64,6 +64,15 @@ def test_ngram_groups_equal_brute_force(spark, monkeypatch):
     assert link_by_ngrams(docs.limit(0)).collect() == []
 
 
+def test_settled_keys_are_not_looked_at_again(spark):
+    met = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (2, 12), (3, 12), (3, 13)], "key long, id long")
+    near = spark.createDataFrame([(10, 10), (11, 10)], "id long, component_id long")
+    first = ngram_join.open_meetings(met, near, None)
+    assert sorted(map(tuple, first.collect())) == [(2, 10, 10, True), (2, 12, 12, True), (3, 12, 12, True), (3, 13, 13, True)]
+    again = ngram_join.open_meetings(first, near, spark.createDataFrame([(10,)], "id long"))
+    assert sorted(map(tuple, again.collect())) == [(2, 10, 10, True), (2, 12, 12, False)]
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(runs, "BLOCK_ROWS", 7)
     rnd = np.random.default_rng(5)

@@ -286,19 +286,34 @@ def verified(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -
     return both.mapInArrow(compare, "a long, b long")
 
 
+def open_meetings(met: DataFrame, near: DataFrame, asking: DataFrame | None) -> DataFrame:
+    """Rows (key, id, component, asks) of the keys under which an asking set (any
+    set, if ``asking`` is None) meets sets of other components.
+
+    Components only grow and the asking sets only become fewer, so a key that is
+    left out once need not be looked at again."""
+    rows = met.select("key", "id")
+    if asking is None:
+        rows = rows.withColumn("asks", F.lit(True))
+    else:
+        asked = rows.join(asking, "id", "left_semi").select("key").distinct()
+        rows = (rows.join(asked, "key", "left_semi").join(asking.withColumn("asks", F.lit(True)), "id", "left")
+                .fillna(False, ["asks"]))
+    placed = cut_lineage(rows.join(near, "id", "left").select(
+        "key", "id", F.coalesce("component_id", "id").alias("component"), "asks"), "placed")
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least < most").select("key"))
+    return cut_lineage(placed.join(mixed, "key"), "open-meetings")
+
+
 def _remaining_links(met: DataFrame, near: DataFrame, vectors: DataFrame, documents: DataFrame,
                      words: int, percent: int) -> DataFrame:
     """Links (a, b) that join the components ``near`` (id, component_id) of
     sets that meet (key, id), until no similar pair lies in two of them."""
     partners, asking, tried, links = FIRST_PARTNERS, None, None, []
     while True:
-        placed = (met.select("key", "id").join(near, "id", "left")
-                  .select("key", "id", F.coalesce("component_id", "id").alias("component")))
-        placed = (placed.withColumn("asks", F.lit(True)) if asking is None else
-                  placed.join(asking.withColumn("asks", F.lit(True)), "id", "left").fillna(False, ["asks"]))
-        mixed = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                           F.max("asks").alias("asked")).where("least < most AND asked").select("key"))
-        found = cut_lineage(open_pairs(placed.join(mixed, "key"), vectors, percent, partners), "open-pairs")
+        met = open_meetings(met, near, asking)
+        found = cut_lineage(open_pairs(met, vectors, percent, partners), "open-pairs")
         asking = found.where("more = 1").select(F.col("a").alias("id")).distinct()
         pairs = found.where("more = 0").drop("more")
         if tried is not None:
